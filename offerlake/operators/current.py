@@ -18,16 +18,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-VERSION_ORDER = [
-    F.col("snapshot_date").desc_nulls_last(),
-    F.col("dateActualisation").desc_nulls_last(),
-    F.col("description").desc_nulls_last(),
-]
+def version_order() -> list:
+    """Newest version first: snapshot_date, then dateActualisation, then description."""
+    return [
+        F.col("snapshot_date").desc_nulls_last(),
+        F.col("dateActualisation").desc_nulls_last(),
+        F.col("description").desc_nulls_last(),
+    ]
 
 
 def current_offers(offers: DataFrame) -> DataFrame:
     """Whole current rows of the offer lake, one per id."""
-    w = Window.partitionBy("id").orderBy(*VERSION_ORDER)
+    w = Window.partitionBy("id").orderBy(*version_order())
     return offers.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -26,7 +26,8 @@ from offerlake.operators.contracts import OPTIONAL, PRESENT, REQUIRED, Arr, Cont
 ERROR_TYPE = T.ArrayType(
     T.StructType([T.StructField("field", T.StringType()), T.StructField("error", T.StringType())])
 )
-_EMPTY = F.array().cast(ERROR_TYPE)
+def _empty():
+    return F.array().cast(ERROR_TYPE)
 
 # Text accepted for a boolean, in any case.
 TRUE_WORDS = ("1", "t", "y", "true", "yes", "on")
@@ -84,7 +85,7 @@ def _kind_problem(v: Column, t: FieldType, strip: bool, kind: Column | None = No
 
 
 def _one(path: Column, code: Column) -> Column:
-    return F.when(code.isNotNull(), F.array(F.struct(path.alias("field"), code.alias("error")))).otherwise(_EMPTY)
+    return F.when(code.isNotNull(), F.array(F.struct(path.alias("field"), code.alias("error")))).otherwise(_empty())
 
 
 def _join(path: Column, name: str) -> Column:
@@ -113,13 +114,13 @@ def check_value(
     if isinstance(t, Obj) and t.fields:
         kids = [check_value(field(v, f.name), _join(path, f.name), f.type, f.presence, strip) for f in t.fields]
         is_obj = is_object(v) if kind is None else (kind == "object")
-        out = F.concat(out, F.when(is_obj, F.concat(*kids)).otherwise(_EMPTY))
+        out = F.concat(out, F.when(is_obj, F.concat(*kids)).otherwise(_empty()))
     elif isinstance(t, Arr):
         per_element = F.transform(
             array_items(v),
             lambda x, i: check_value(x, F.concat(path, F.lit("."), i.cast("string")), t.element, REQUIRED, strip),
         )
-        out = F.concat(out, F.coalesce(F.flatten(per_element), _EMPTY))
+        out = F.concat(out, F.coalesce(F.flatten(per_element), _empty()))
     return out
 
 
@@ -161,7 +162,7 @@ def _slot_errors(fields: tuple, prefix: tuple, index: dict, strip: bool) -> list
         if isinstance(f.type, Obj):
             head = check_value(v, F.lit(".".join(path)), Obj(()), f.presence, strip, kind=k)
             kids = _slot_errors(f.type.fields, path, index, strip)
-            out.append(F.concat(head, F.when(k == "object", F.concat(*kids)).otherwise(_EMPTY)))
+            out.append(F.concat(head, F.when(k == "object", F.concat(*kids)).otherwise(_empty())))
         else:
             out.append(check_value(v, F.lit(".".join(path)), f.type, f.presence, strip, kind=k))
     return out
@@ -206,9 +207,12 @@ def valid_records(recs: DataFrame, contract: Contract) -> DataFrame:
 def rejects(recs: DataFrame, contract: Contract) -> DataFrame:
     """One row per failure of each rejected record: path, pos, offer_id, field, error.
 
-    ``offer_id`` is the record's id when it is a JSON string.
+    ``offer_id`` is the record's id when it is a JSON string. A valid record
+    has an empty ``errors`` array and so yields no row; no separate filter is
+    needed (a filter on the errors would be copied into the scan side and plan
+    the whole check twice).
     """
-    checked = with_errors(recs, contract).where(F.size("errors") > 0)
+    checked = with_errors(recs, contract)
     return checked.select(
         "path",
         F.col("pos").cast("int").alias("pos"),

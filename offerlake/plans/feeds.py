@@ -8,6 +8,7 @@ from decimal import Decimal
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlake.functions.json import as_string, field, id_text
 from offerlake.functions.labels import parse_iso_utc
@@ -47,8 +48,16 @@ def files_of_day(raw: DataFrame, day: str) -> DataFrame:
 
 
 def offers_of_day(spark: SparkSession, root: str, day: str = "2026-03-16") -> DataFrame:
-    """daily_offers restricted to the files named for one day."""
-    return normalize_files(files_of_day(_raw(spark, root), day)).select(*OUTPUT_COLUMNS)
+    """The per-day run: write the day's normalized CSV (replacing an earlier run) and return its rows.
+
+    Only files whose name carries the day are read; the file-name filter runs
+    before any JSON is parsed.
+    """
+    from offerlake.session import work_dir
+
+    raw_day = files_of_day(_raw(spark, root), day)
+    run_daily_batch(raw_day, work_dir(spark, "normalized_csv"))
+    return normalize_files(raw_day).select(*OUTPUT_COLUMNS)
 
 
 def run_daily_batch(raw: DataFrame, out: str, compat: bool = False) -> DataFrame:
@@ -259,8 +268,10 @@ def write_raw_snapshots(raw: DataFrame, out: str) -> DataFrame:
 
 
 def land_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Per (source, day): files, records written and unparsable files."""
-    return landed_file_counts(_raw(spark, root))
+    """Land every day's records as JSON Lines in a fresh shared folder; per (source, day) counts."""
+    from offerlake.session import work_dir
+
+    return write_raw_snapshots(_raw(spark, root), work_dir(spark, "raw_snapshots"))
 
 
 def distinct_contract_types(spark: SparkSession, root: str) -> DataFrame:
@@ -294,7 +305,7 @@ def _canonical(value: str | None) -> str | None:
     return json.dumps(norm(json.loads(value, parse_float=Decimal, parse_int=Decimal)), sort_keys=True, ensure_ascii=False)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_json(values: pd.Series) -> pd.Series:
     return values.map(_canonical)
 

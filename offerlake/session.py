@@ -18,10 +18,11 @@ RECOMMENDED_CONF = {
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; jobs never fall back to a machine-local
+    Read from ``spark.checkpoint.dir`` (or the folder given to
+    ``SparkContext.setCheckpointDir``); jobs never fall back to a machine-local
     temporary folder.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     return d.rstrip("/")
