@@ -130,4 +130,6 @@ def haversine_km(lat: Column, lon: Column, lat0: float, lon0: float) -> Column:
     dphi = F.radians(lat - F.lit(lat0))
     dlam = F.radians(lon - F.lit(lon0))
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * math.cos(p0) * F.pow(F.sin(dlam / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    # least() skips NULLs, so a missing coordinate must be kept NULL explicitly.
+    d = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+    return F.when(lat.isNotNull() & lon.isNotNull(), d)
