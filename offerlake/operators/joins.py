@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_MAX_ROWS = 100_000
+# Value sets up to this size are tested in place as one array (a scalar subquery), with no join.
+INLINE_MAX_VALUES = 10_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -43,7 +45,18 @@ def rows_with_member(df: DataFrame, elements: Column, values: DataFrame, value_c
 def filter_by_membership(
     df: DataFrame, elements: Column, values: DataFrame, value_col: str, keep_members: bool = True
 ) -> DataFrame:
-    """Rows with (``keep_members``) or without any element among the values. Copies repeat."""
+    """Rows with (``keep_members``) or without any element among the values. Copies repeat.
+
+    A value set proven small by a bounded count is collected into one array by
+    a scalar subquery and tested with ``arrays_overlap``: a map-only filter,
+    no shuffle of the rows. A larger set takes the join path of
+    ``rows_with_member``. NULL elements never match.
+    """
+    wanted = values.select(F.col(value_col).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    if wanted.limit(INLINE_MAX_VALUES + 1).count() <= INLINE_MAX_VALUES:
+        arr = wanted.agg(F.collect_set("_v")).scalar()
+        hit = F.coalesce(F.arrays_overlap(elements, arr), F.lit(False))
+        return df.where(hit if keep_members else ~hit)
     keys = rows_with_member(df, elements, values, value_col)
     keyed = df.withColumn("_row", row_key(df))
     how = "left_semi" if keep_members else "left_anti"

@@ -269,12 +269,14 @@ def date_order() -> list[Column]:
 def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", partitions: int | None = None) -> DataFrame:
     """1-based position of every row in a total order, computed in parallel.
 
-    The rows are range-partitioned and sorted (one shuffle); each row's
-    position inside its partition comes from ``monotonically_increasing_id``
-    and the partition offsets from a per-partition count that is tiny (one row
-    per partition). The sorted exchange is planned once and reused by both
-    branches, so no row goes through a single task. ``order`` must be total
-    (end with a unique key) for ranks to be reproducible.
+    The rows are range-partitioned and sorted (one shuffle; a hot key range is
+    split over partitions by the sampled bounds), and each row's position
+    inside its partition comes from ``monotonically_increasing_id``. The
+    sorted rows are checkpointed to the shared checkpoint folder, so the
+    per-partition counts (one row per partition, broadcast as offsets) and
+    the ranked rows read one materialized copy instead of sorting twice, and
+    a lost executor does not re-run the sort. ``order`` must be total (end
+    with a unique key) for ranks to be reproducible.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -283,6 +285,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
         .sortWithinPartitions(*order)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_local", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = sorted_df.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
@@ -295,6 +298,29 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     return ranked.drop("_pid", "_local", "_offset")
 
 
+def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
+    """Exact median of ``value`` per ``group`` (NULL group included), without gathering a group.
+
+    Rows are ranked by (group, value) over the whole table with
+    ``global_rank``, so a hot group spans many range partitions. Per group the
+    count and first rank (a map-side combined aggregate) locate the one or two
+    middle ranks; only those rows are kept and averaged.
+    """
+    ranked = global_rank(
+        df.select(group, value).where(F.col(value).isNotNull()),
+        [F.col(group).asc_nulls_first(), F.col(value).asc()],
+        "_r",
+    )
+    stats = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.min("_r").alias("_start"))
+    lo = F.col("_start") + F.floor((F.col("_n") - 1) / 2)
+    hi = F.col("_start") + F.floor(F.col("_n") / 2)
+    joined = ranked.alias("r").join(
+        broadcast_if_small(stats).alias("s"), F.col(f"r.{group}").eqNullSafe(F.col(f"s.{group}"))
+    )
+    middle = joined.where(F.col("r._r").between(lo, hi))
+    return middle.groupBy(F.col(f"r.{group}").alias(group)).agg(F.avg(F.col(f"r.{value}")).alias(out))
+
+
 def top_k(df: DataFrame, order: list[Column], k: int, offset: int = 0, rank_col: str = "rank") -> DataFrame:
     """Rows ``offset+1 .. offset+k`` of the order, ranked; a bounded TakeOrderedAndProject."""
     page = df.orderBy(*order).offset(offset).limit(k) if offset else df.orderBy(*order).limit(k)

@@ -220,20 +220,20 @@ def offers_per_department(spark: SparkSession, root: str) -> DataFrame:
 
 
 def salary_by_rome(spark: SparkSession, root: str) -> DataFrame:
+    """Annual salary statistics of current offers per romeCode; the median is exact and distributed."""
     cur = _current(spark, root).select(
         F.col("romeCode").alias("rome_code"), annual_salary(F.col("salaire.libelle")).alias("annual")
     )
-    return (
-        cur.where(F.col("annual").isNotNull())
-        .groupBy("rome_code")
-        .agg(
-            F.count(F.lit(1)).alias("n"),
-            F.min("annual").alias("min_annual"),
-            F.max("annual").alias("max_annual"),
-            F.avg("annual").alias("avg_annual"),
-            F.median("annual").alias("median_annual"),
-        )
+    known = cur.where(F.col("annual").isNotNull())
+    stats = known.groupBy("rome_code").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("annual").alias("min_annual"),
+        F.max("annual").alias("max_annual"),
+        F.avg("annual").alias("avg_annual"),
     )
+    med = S.exact_median(known, "rome_code", "annual", "median_annual")
+    joined = stats.alias("s").join(broadcast_if_small(med).alias("m"), F.col("s.rome_code").eqNullSafe(F.col("m.rome_code")))
+    return joined.select("s.rome_code", "n", "min_annual", "max_annual", "avg_annual", "median_annual")
 
 
 def top_companies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
@@ -337,25 +337,37 @@ def strip_offer_strings(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------------ salary estimation
 
 
-def salary_model(current: DataFrame) -> dict[str, DataFrame]:
-    """Median annual salary of offers that state one, per (romeCode, qualificationCode), per romeCode and overall."""
+def salary_model(current: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median annual salary of offers stating one, at three levels, in one aggregate.
+
+    ``rollup`` gives (romeCode, qualificationCode), romeCode and overall
+    groups in one shuffle; ``percentile_approx`` keeps a bounded, mergeable
+    sketch per group (combined map-side), so a hot occupation never gathers its
+    values in one task. ``level`` is 0, 1 or 3 (``grouping_id``).
+    """
     known = current.select(
         "romeCode", "qualificationCode", annual_salary(F.col("salaire.libelle")).alias("annual")
     ).where(F.col("annual").isNotNull())
-    return {
-        "rome_qualification": known.groupBy("romeCode", "qualificationCode").agg(
-            F.median("annual").alias("m1"), F.count(F.lit(1)).alias("n1")
-        ),
-        "rome": known.groupBy("romeCode").agg(F.median("annual").alias("m2"), F.count(F.lit(1)).alias("n2")),
-        "overall": known.agg(F.median("annual").alias("m3")),
-    }
+    return known.rollup("romeCode", "qualificationCode").agg(
+        F.grouping_id().alias("level"),
+        F.percentile_approx("annual", 0.5, accuracy).alias("m"),
+        F.count(F.lit(1)).alias("n"),
+    )
 
 
-def predict_salaries(targets: DataFrame, model: dict[str, DataFrame], min_support: int = 3) -> DataFrame:
+def predict_salaries(targets: DataFrame, model: DataFrame, min_support: int = 3) -> DataFrame:
     """Most specific median with at least ``min_support`` offers behind it, else a coarser one."""
-    t = targets.join(broadcast_if_small(model["rome_qualification"]), ["romeCode", "qualificationCode"], "left")
-    t = t.join(broadcast_if_small(model["rome"]), ["romeCode"], "left")
-    overall = model["overall"].select("m3").scalar()
+    m1 = model.where(F.col("level") == 0).select("romeCode", "qualificationCode", F.col("m").alias("m1"), F.col("n").alias("n1"))
+    m2 = model.where(F.col("level") == 1).select("romeCode", F.col("m").alias("m2"), F.col("n").alias("n2"))
+    overall = model.where(F.col("level") == 3).select("m").scalar()
+    t = targets.alias("t").join(
+        broadcast_if_small(m1).alias("a"),
+        F.col("t.romeCode").eqNullSafe(F.col("a.romeCode")) & F.col("t.qualificationCode").eqNullSafe(F.col("a.qualificationCode")),
+        "left",
+    ).select("t.*", "m1", "n1")
+    t = t.alias("t").join(broadcast_if_small(m2).alias("b"), F.col("t.romeCode").eqNullSafe(F.col("b.romeCode")), "left").select(
+        "t.*", "m2", "n2"
+    )
     pred = (
         F.when(F.col("n1") >= min_support, F.col("m1"))
         .when(F.col("n2") >= min_support, F.col("m2"))
@@ -371,7 +383,8 @@ def predict_salaries(targets: DataFrame, model: dict[str, DataFrame], min_suppor
 
 def estimate_missing_salaries(spark: SparkSession, root: str) -> DataFrame:
     """Predicted annual salary for current offers whose label gives none."""
-    cur = _current(spark, root).select("id", "romeCode", "qualificationCode", "salaire")
+    # Checkpointed: the model and the targets read one copy of the current offers.
+    cur = _current(spark, root).select("id", "romeCode", "qualificationCode", "salaire").checkpoint(eager=True)
     model = salary_model(cur)
     missing = cur.where(annual_salary(F.col("salaire.libelle")).isNull()).drop("salaire")
     return predict_salaries(missing, model).select("id", "romeCode", "qualificationCode", "predicted_annual", "basis")

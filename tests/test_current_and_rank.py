@@ -52,3 +52,31 @@ def test_global_rank_is_a_total_order(spark):
     want = [r[0] for r in sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))]
     assert got == want
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 501))
+
+
+def test_exact_median_with_a_hot_and_a_null_group(spark):
+    import statistics
+
+    from offerlake.operators.search import exact_median
+
+    rnd = random.Random(11)
+    rows = [("hot", float(rnd.randint(0, 90))) for _ in range(301)]
+    rows += [("even", 1.0), ("even", 4.0), (None, 7.0), (None, 2.0), (None, 9.0), ("one", 5.0), ("one", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(3)
+    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        want[g] = statistics.median([v for k, v in rows if k == g and v is not None])
+    assert got == want
+
+
+def test_membership_filter_inline_and_join_paths(spark, monkeypatch):
+    from offerlake.operators import joins
+
+    df = spark.createDataFrame([(1, ["a", None]), (2, ["z"]), (3, None), (4, []), (4, [])], "k int, e array<string>")
+    values = spark.createDataFrame([("a",), ("b",), (None,)], "v string")
+    for limit in (10_000, 1):
+        monkeypatch.setattr(joins, "INLINE_MAX_VALUES", limit)
+        keep = sorted(r["k"] for r in joins.filter_by_membership(df, F.col("e"), values, "v").collect())
+        drop = sorted(r["k"] for r in joins.filter_by_membership(df, F.col("e"), values, "v", keep_members=False).collect())
+        assert keep == [1] and drop == [2, 3, 4, 4]
