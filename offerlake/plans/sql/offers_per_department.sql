@@ -9,7 +9,7 @@ WITH current AS (
     SELECT DISTINCT code, codeDepartement FROM geo_communes
 )
 SELECT c.codeDepartement AS department_code,
-       regexp_replace(d.libelle, '^\s+|\s+$', '', 'g') AS department_libelle,
+       regexp_replace(d.libelle, '^[\s\x{85}\x{a0}\x{1c}-\x{1f}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{85}\x{a0}\x{1c}-\x{1f}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g') AS department_libelle,
        d.region.code AS region_code,
        count(*) AS n_offers
 FROM current o
