@@ -18,8 +18,15 @@ def _pages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_adzuna_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Offers kept by the paging rules: request_id, search_date, page, pos, offer_id."""
-    return offer_listing(_pages(spark, root))
+    """Land the day snapshots in a fresh shared folder and list the offers kept by the paging rules.
+
+    Columns: request_id, search_date, page, pos, offer_id.
+    """
+    from offerlake.session import work_dir
+
+    pages = _pages(spark, root)
+    write_adzuna_snapshots(pages, work_dir(spark, "adzuna_snapshots"))
+    return offer_listing(pages)
 
 
 def adzuna_request_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -43,4 +50,9 @@ def write_adzuna_snapshots(pages: DataFrame, out: str) -> DataFrame:
         "search_date", "request_id", "page", "pos"
     )
     write_json_lines(ordered.select("search_date", F.to_json("rec").alias("value")), out, "search_date")
+    # Days searched but left with no kept offer are replaced by an empty folder (one row per day).
+    days = pages.select("search_date").distinct().join(offers.select("search_date").distinct(), "search_date", "left_anti")
+    spark = pages.sparkSession
+    for row in days.collect():
+        spark.createDataFrame([], "value string").write.mode("overwrite").text(f"{out}/search_date={row['search_date']}")
     return offers.groupBy("request_id").agg(F.count(F.lit(1)).alias("offers_kept"))

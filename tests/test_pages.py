@@ -75,3 +75,32 @@ def test_kept_offers_and_stop_reasons(spark):
     summary = {r["request_id"]: r for r in request_summary(pages).collect()}
     assert {k: v["stop_reason"] for k, v in summary.items()} == want_reason
     assert {k: v["offers_kept"] for k, v in summary.items()} == {k: len(v) for k, v in want_kept.items()}
+
+
+def test_day_snapshots_are_replaced_on_rerun(spark):
+    import os
+    import tempfile
+
+    from offerlake.plans.pages import write_adzuna_snapshots
+
+    def page(rid, day, status, offers):
+        return (rid, day, 1, status, dt.datetime(2026, 3, 2, 8), json.dumps({"results": offers, "count": len(offers)}))
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/snap"
+    d1, d2 = dt.date(2026, 3, 2), dt.date(2026, 3, 3)
+    first = spark.createDataFrame([page(1, d1, 200, [{"id": "a"}, {"id": "b"}]), page(2, d2, 200, [{"id": "c"}])], DDL)
+    kept = {r["request_id"]: r["offers_kept"] for r in write_adzuna_snapshots(first, out).collect()}
+    assert kept == {1: 2, 2: 1}
+
+    def ids(day):
+        folder = f"{out}/search_date={day}"
+        rows = []
+        for f in sorted(os.listdir(folder)):
+            if not f.startswith((".", "_")):
+                rows += [json.loads(x)["id"] for x in open(os.path.join(folder, f), encoding="utf-8") if x.strip()]
+        return rows
+
+    assert ids(d1) == ["a", "b"]
+    rerun = spark.createDataFrame([page(3, d1, 500, [])], DDL)
+    write_adzuna_snapshots(rerun, out)
+    assert ids(d1) == [] and ids(d2) == ["c"]
