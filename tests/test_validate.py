@@ -53,3 +53,28 @@ def test_ft_light_rejects(spark):
     assert not any(p == 0 for p, _, _ in errs)
     assert (1, "intitule", "missing") in errs
     assert (2, "id", "null") in errs
+
+
+def test_clean_export_writes_bom_csv_and_counts(spark):
+    import csv
+    import io
+    import json
+    import os
+    import tempfile
+
+    from offerlake.plans.validation import export_clean
+
+    bad = dict(ADZ_OK, id="bad", title=None)
+    raw = raw_df(spark, [raw_row("adzuna", "2026-03-05", [ADZ_OK, bad])])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/clean"
+    counts = [(r["n_read"], r["n_valid"]) for r in export_clean(raw, "adzuna", out).collect()]
+    assert counts == [(2, 1)]
+    folder = f"{out}/snapshot_date=2026-03-05"
+    text = "".join(
+        open(os.path.join(folder, f), encoding="utf-8").read() for f in sorted(os.listdir(folder)) if f.endswith(".csv")
+    )
+    assert text.startswith("﻿id,")
+    rows = list(csv.DictReader(io.StringIO(text.lstrip("﻿"))))
+    assert [r["id"] for r in rows] == ["a1"]
+    assert json.loads(rows[0]["location"])["area"] == ["France", "Île-de-France"]
+    assert rows[0]["description"] == ADZ_OK["description"]
