@@ -293,7 +293,7 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     )
     local = F.col("_local") - F.shiftleft(F.col("_pid").cast("bigint"), 33)
     ranked = sorted_df.join(F.broadcast(offsets), "_pid").withColumn(
-        rank_col, (F.col("_offset") + local + 1).cast("int")
+        rank_col, F.col("_offset") + local + 1
     )
     return ranked.drop("_pid", "_local", "_offset")
 
