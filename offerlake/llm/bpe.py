@@ -22,9 +22,9 @@ SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 #: Encoded pre-tokens remembered by a Python worker; beyond it the memory starts anew.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 #: Characters of text encoded together.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 1_000_000
 
 
 def read_ranks(path: str) -> bytes:
@@ -33,13 +33,17 @@ def read_ranks(path: str) -> bytes:
         return f.read()
 
 
-class Codec:
-    """Encodes and decodes by one rank file and one split pattern."""
+def parse_ranks(ranks: bytes) -> dict[bytes, int]:
+    """Tokens and their ranks, which are their ids too."""
+    entries = (line.split() for line in ranks.splitlines() if line)
+    return {base64.b64decode(token): int(rank) for token, rank in entries}
+
+
+class Encoder:
+    """Encodes by one rank file and one split pattern."""
 
     def __init__(self, ranks: bytes, pattern: str = SPLIT_PATTERN):
-        entries = (line.split() for line in ranks.splitlines() if line)
-        self.ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-        self._tokens = {rank: token for token, rank in self.ranks.items()}
+        self.ranks = parse_ranks(ranks)
         self._split = regex.compile(pattern).findall
         rules = [
             (left, right, rank)
@@ -92,14 +96,20 @@ class Codec:
                 chunk, size = [], 0
         return out
 
+
+class Decoder:
+    """Turns packed ids back into bytes."""
+
+    def __init__(self, ranks: bytes):
+        self._tokens = {rank: token for token, rank in parse_ranks(ranks).items()}
+
     def decode(self, ids: bytes) -> bytes:
-        """The bytes that packed ids stand for."""
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=4)
-def _codec(ranks: bytes, pattern: str) -> Codec:
-    return Codec(ranks, pattern)
+# Each worker builds them once.
+_encoder = lru_cache(maxsize=1)(Encoder)
+_decoder = lru_cache(maxsize=1)(Decoder)
 
 
 def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
@@ -107,12 +117,12 @@ def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
 
     @F.pandas_udf("binary")
     def encoded(texts: pd.Series) -> pd.Series:
-        return pd.Series(_codec(ranks, pattern).encode(texts.tolist()), dtype=object)
+        return pd.Series(_encoder(ranks, pattern).encode(texts.tolist()), dtype=object)
 
     return encoded(F.coalesce(text, F.lit("")))
 
 
-def decode(ids: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+def decode(ids: Column, ranks: bytes) -> Column:
     """The bytes behind packed token ids, as binary (a cut sequence may end inside a character).
 
     NULL gives no bytes; an id outside the vocabulary is an error.
@@ -120,6 +130,6 @@ def decode(ids: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
 
     @F.pandas_udf("binary")
     def decoded(packed: pd.Series) -> pd.Series:
-        return pd.Series([_codec(ranks, pattern).decode(x) for x in packed], dtype=object)
+        return pd.Series([_decoder(ranks).decode(x) for x in packed], dtype=object)
 
     return decoded(F.coalesce(ids, F.lit(b"")))
