@@ -107,9 +107,14 @@ class Decoder:
         return b"".join(map(self._tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-# Each worker builds them once.
-_encoder = lru_cache(maxsize=1)(Encoder)
-_decoder = lru_cache(maxsize=1)(Decoder)
+@lru_cache(maxsize=1)
+def _encoder(ranks: bytes, pattern: str) -> Encoder:
+    return Encoder(ranks, pattern)
+
+
+@lru_cache(maxsize=1)
+def _decoder(ranks: bytes) -> Decoder:
+    return Decoder(ranks)
 
 
 def encode(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
