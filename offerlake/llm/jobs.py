@@ -10,13 +10,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm import bpe, language, mixing, quality, sharding, token_counts
+from offerlake.llm import bpe, language, mixing, near_text, quality, sharding, token_counts
 from offerlake.sources.tables import read_table
 
 SHARDS = 8
 TOKEN_LIMIT = 4096
 
 
+def _documents(spark: SparkSession, root: str) -> DataFrame:
+    """The documents. Python workers get a few MB of whole texts at a time, however long these are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    return read_table(spark, root, "documents")
+
+
 def _vocabulary(name: str, folder: str | None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
@@ -29,7 +35,7 @@ def _fold(folds: int) -> Column:
 def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the bytes they decode to."""
     ranks = bpe.read_ranks(_vocabulary("byte_bpe_multi_50k.tiktoken", tokenizers))
-    documents = read_table(spark, root, "documents")
+    documents = _documents(spark, root)
     encoded = documents.select("doc_id", bpe.encode(F.col("text"), ranks).alias("ids"))
     decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), ranks))
     return decoded.select(
@@ -40,10 +46,21 @@ def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) ->
     )
 
 
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's group of near duplicates by two-word shingles, and whether it stands for it."""
+    found = near_text.near_duplicates(_documents(spark, root), "doc_id", "text", words=2)
+    return found.select(
+        F.col("key").alias("doc_id"),
+        "n_shingles",
+        F.col("component").alias("component_id"),
+        F.col("key").eqNullSafe(F.col("component")).alias("kept"),
+    )
+
+
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Every document's shard and slot in a reproducible shuffle with shards of equal row counts."""
     text = F.coalesce("text", F.lit("")).cast("binary")
-    sizes = read_table(spark, root, "documents").select(
+    sizes = _documents(spark, root).select(
         "doc_id",
         (F.octet_length(text) + F.lit(1)).cast("bigint").alias("size"),
         F.crc32(text).cast("bigint").alias("text_crc32"),
@@ -57,7 +74,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language, learnt from the labelled documents outside the held-out fold."""
-    documents = read_table(spark, root, "documents")
+    documents = _documents(spark, root)
     trees = language.learn(documents.where(_fold(4) != 2), "text", "lang", "doc_id")
     found = language.identify(F.col("text"), spark.sparkContext.broadcast(trees))
     return documents.select("doc_id", (_fold(4) == 2).alias("held_out"), found.alias("found")).select(
@@ -73,7 +90,7 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
     """Every document's number of tokens, and whether it passes the limit of one training sequence."""
     model = token_counts.read_model(_vocabulary("piece_bpe_32k.model", tokenizers))
     n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("bigint")
-    counted = read_table(spark, root, "documents").select(
+    counted = _documents(spark, root).select(
         "doc_id", n_bytes.alias("n_bytes"), token_counts.count_tokens(F.col("text"), model).alias("n_tokens")
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
@@ -81,14 +98,14 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
 
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The mixture in which small sources are repeated up to twice, one row for each document taken."""
-    documents = read_table(spark, root, "documents").withColumn("n_tokens", mixing.word_tokens(F.col("text")))
+    documents = _documents(spark, root).withColumn("n_tokens", mixing.word_tokens(F.col("text")))
     mixed = mixing.mix(documents.drop("text"), "source", "doc_id", F.col("n_tokens"))
     return mixed.select("doc_id", "source", "n_tokens", "source_weight", "epoch", "position")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, learnt from the labels outside the held-out fold."""
-    documents = read_table(spark, root, "documents")
+    documents = _documents(spark, root)
     labels = read_table(spark, root, "labels").where(F.col("quality").isNotNull() & (_fold(5) != 0))
     labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
     machine = quality.learn(labelled, "text", "quality", "doc_id")

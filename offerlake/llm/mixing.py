@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.session import work_dir
+from offerlake.llm.tables import written
 
 BLOCK_DOCUMENTS = 10_000
 #: Bisection steps decided by one pass over the sources, and passes.
@@ -27,13 +27,6 @@ def word_tokens(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)).cast("bigint")
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """The rows, written once to the shared folder and read back."""
-    path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def fit_exponent(sources: DataFrame, max_repeats: float | None, entropy: float | None) -> float:
     """The exponent in 0..1 for a table of sources with their ``share`` of all tokens.
 
@@ -86,8 +79,8 @@ def mix(
         "_block": F.pmod(hashed, F.lit(blocks)),
         "_turn": F.xxhash64(hashed),
     }
-    sizes = _written(documents.select(*[c.alias(n) for n, c in marks.items()], tokens.alias("_tokens")), "mix-sizes")
-    of_block = _written(sizes.groupBy("_source", "_block").agg(F.sum("_tokens").alias("_size")), "mix-blocks")
+    sizes = written(documents.select(*[c.alias(n) for n, c in marks.items()], tokens.alias("_tokens")), "mix-sizes")
+    of_block = written(sizes.groupBy("_source", "_block").agg(F.sum("_tokens").alias("_size")), "mix-blocks")
     of_source = of_block.groupBy("_source").agg(F.sum("_size").alias("_total"))
     total = of_source.agg(F.sum("_total")).first()[0] or 0
     shares = of_source.withColumn("share", F.col("_total") / F.lit(float(max(total, 1))))
@@ -113,7 +106,7 @@ def mix(
     before = F.sum("_size").over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col("_size")
     room = (F.col("_epochs") - F.col("epoch")) * F.col("_total") - F.col("_before")
     turns = turns.withColumn("_before", before).withColumn("_room", room).where("_room > 0 or _total = 0")
-    turns = _written(turns, "mix-turns")
+    turns = written(turns, "mix-turns")
 
     # Where a budget ends inside a block, its documents are taken in hash order as far as they fit.
     cut = turns.where("_room < _size").select("_source", "_block", "epoch", "_room")
