@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm import bpe, language, mixing, near_text, quality, sharding, token_counts
+from offerlake.llm import bpe, language, mixing, near_text, near_vectors, neighbours, quality, repeats, sharding, token_counts
+from offerlake.llm.tables import whole_texts
 from offerlake.sources.tables import read_table
 
 SHARDS = 8
@@ -18,8 +19,7 @@ TOKEN_LIMIT = 4096
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
-    """The documents. Python workers get a few MB of whole texts at a time, however long these are."""
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+    whole_texts(spark)
     return read_table(spark, root, "documents")
 
 
@@ -46,6 +46,19 @@ def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) ->
     )
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the passages that earlier documents have."""
+    documents = _documents(spark, root).select("doc_id", "text")
+    left = repeats.remove_repeats(documents, "doc_id", "text")
+    return left.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's group of near duplicates by two-word shingles, and whether it stands for it."""
     found = near_text.near_duplicates(_documents(spark, root), "doc_id", "text", words=2)
@@ -72,6 +85,23 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors of every vector whose id is divisible by 100."""
+    vectors = read_table(spark, root, "embeddings")
+    return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), "vec_id", "embedding")
+
+
+def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's group of near duplicates by cosine, and whether it stands for it."""
+    found = near_vectors.near_duplicates(read_table(spark, root, "embeddings"), "vec_id", "embedding")
+    return found.select(
+        F.col("key").alias("vec_id"),
+        "n_links",
+        F.col("component").alias("component_id"),
+        F.col("key").eqNullSafe(F.col("component")).alias("kept"),
+    )
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Every document's language, learnt from the labelled documents outside the held-out fold."""
     documents = _documents(spark, root)

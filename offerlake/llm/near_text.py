@@ -135,11 +135,12 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
 
 
 def near_duplicates(documents: DataFrame, key: str, text: str, words: int = 5, percent: int = 80) -> DataFrame:
-    """One row for each row of ``documents``: key, text_hash, n_shingles and component.
+    """One row for each row of ``documents``: key, text_hash, n_shingles, component and kept.
 
     Two documents are linked if their sets of ``words``-word shingles share at least ``percent`` % of
-    their union; ``component`` is the smallest key reachable by links. Documents without words are
-    linked with nothing. ``text_hash`` (xxhash64 of the text) tells rows with equal keys apart.
+    their union; ``component`` is the smallest key reachable by links, and ``kept`` marks that document.
+    Documents without words are linked with nothing. ``text_hash`` (xxhash64 of the text) tells rows with
+    equal keys apart; rows equal in both are kept or not together.
     """
     rows = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash"))
     sketched = written(rows.select("key", "text_hash", sketch(F.col("text"), words).alias("s")).select("key", "text_hash", "s.*"), "sketches")
@@ -192,8 +193,12 @@ def near_duplicates(documents: DataFrame, key: str, text: str, words: int = 5, p
     group = components(found.union(_confirmed(apart, texts, words, percent)))
 
     named = nodes.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("first.key").alias("least"))
+    least = named.groupBy("component").agg(F.min("first").alias("least"))
     of_set = named.join(least, "component").select("digest", "least")
     return sketched.join(of_set, "digest", "left").select(
-        "key", "text_hash", "n_shingles", F.coalesce("least", "key").alias("component")
+        "key",
+        "text_hash",
+        "n_shingles",
+        F.when(F.col("least").isNull(), F.col("key")).otherwise(F.col("least.key")).alias("component"),
+        (F.col("least").isNull() | F.col("least").eqNullSafe(name)).alias("kept"),
     )

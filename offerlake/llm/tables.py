@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from offerlake.session import work_dir
 
@@ -15,3 +15,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def whole_texts(spark: SparkSession) -> None:
+    """Hand Python workers a few MB of texts at a time, however many rows or however long these are."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
