@@ -77,6 +77,7 @@ class Texts:
             lead = (lead << np.uint64(8)) | self.data[at + i]
         order = np.lexsort((lead, group))
         at, lead, group = at[order], lead[order], group[order]
+        whole = self.hashes(at, most)
         new = np.ones(len(at), bool)
         new[1:] = (lead[1:] != lead[:-1]) | (group[1:] != group[:-1])
         first = np.flatnonzero(new)
@@ -95,7 +96,11 @@ class Texts:
             while len(open_):
                 middle = (other[open_] + until[open_]) // 2
                 mine = busy[open_]
-                sign = self._order(at[origin[mine] + middle], at[mine], most)
+                theirs = origin[mine] + middle
+                # Suffixes alike in all that counts need no search for where they part.
+                part = np.flatnonzero(whole[theirs] != whole[mine])
+                sign = np.zeros(len(mine), int)
+                sign[part] = self._order(at[theirs[part]], at[mine[part]], most)
                 # On ties the left run goes first.
                 before = np.where(left[open_], sign < 0, sign <= 0)
                 other[open_] = np.where(before, middle + 1, other[open_])
@@ -103,12 +108,10 @@ class Texts:
                 open_ = open_[other[open_] < until[open_]]
             own = np.where(left, inside - pair, inside - pair - width)
             target = origin[busy] + pair + own + (other - low)
-            moved_at, moved_order = at[busy], order[busy]
-            at[target], order[target] = moved_at, moved_order
+            at[target], order[target], whole[target] = at[busy], order[busy], whole[busy]
             width *= 2
         tied = np.flatnonzero(~new)
-        equal = self.common(at[tied - 1], at[tied], _LEAD, most) == most
-        tied = tied[equal]
+        tied = tied[whole[tied - 1] == whole[tied]]
         new[:] = True
         new[tied[self.same(at[tied - 1], at[tied], most)]] = False
         out = np.empty(len(at), np.int64)
