@@ -33,8 +33,8 @@ REACH = 4
 SLACK = 0.12
 _KEY = 4 * DEPTH
 _REMEMBERED = 200_000
-_BLOCK = 2048
-_FACTORS, _OFFSETS = np.random.default_rng(11).integers(0, 1 << 63, (2, TREES * DEPTH), dtype=np.uint64) | np.uint64(1)
+_BLOCK = 512
+_FACTORS, _OFFSETS = np.random.default_rng(11).integers(0, 1 << 32, (2, TREES * DEPTH), dtype=np.uint32) | np.uint32(1)
 _words: dict[bytes, int] = {}
 
 
@@ -63,9 +63,11 @@ def shingles(text: str, words: int) -> np.ndarray:
 
 def signature(hashes: np.ndarray) -> bytes:
     """The least value of every hash function, tree by tree, in an order that sorts as bytes."""
-    least = np.full(TREES * DEPTH, 0xFFFFFFFF, np.uint64)
+    least = np.full(TREES * DEPTH, 0xFFFFFFFF, np.uint32)
+    short = (hashes >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(hashes), _BLOCK):
-        values = (hashes[i : i + _BLOCK, None] * _FACTORS + _OFFSETS) >> np.uint64(32)
+        values = short[i : i + _BLOCK, None] * _FACTORS
+        values += _OFFSETS
         np.minimum(least, values.min(axis=0), out=least)
     return least.astype(">u4").tobytes()
 
@@ -128,6 +130,13 @@ def agreement(left: Column, right: Column) -> Column:
     return agreed(left, right)
 
 
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """Pairs whose signatures agree about as much as linked sets do."""
+    left, right = (nodes.select(F.col("node").alias(n), F.col("signature").alias(f"s{n}")) for n in "ab")
+    close = agreement(F.col("sa"), F.col("sb")) >= percent / 100 - SLACK
+    return pairs.join(left, "a").join(right, "b").where(close).select("a", "b")
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     left, right = (texts.select(F.col("node").alias(n), F.col("text").alias(f"text_{n}")) for n in "ab")
     close = alike(F.col("text_a"), F.col("text_b"), words, percent)
@@ -179,18 +188,15 @@ def near_duplicates(documents: DataFrame, key: str, text: str, words: int = 5, p
     texts = rows.join(suspects, (F.col("key") == F.col("first.key")) & (F.col("text_hash") == F.col("first.text_hash")))
     texts = written(texts.select("node", "text"), "texts").dropDuplicates(["node"])
 
-    found = written(_confirmed(first, texts, words, percent), "links")
+    found = written(_confirmed(_likely(first, nodes, percent), texts, words, percent), "links")
     group = components(found)
     apart = (
         beside.join(group.select(F.col("node").alias("a"), F.col("component").alias("ca")), "a", "left")
         .join(group.select(F.col("node").alias("b"), F.col("component").alias("cb")), "b", "left")
         .where(F.coalesce("ca", "a") != F.coalesce("cb", "b"))
-        .join(nodes.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
-        .join(nodes.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
-        .where(agreement(F.col("sa"), F.col("sb")) >= percent / 100 - SLACK)
         .select("a", "b")
     )
-    group = components(found.union(_confirmed(apart, texts, words, percent)))
+    group = components(found.union(_confirmed(_likely(apart, nodes, percent), texts, words, percent)))
 
     named = nodes.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("first").alias("least"))
