@@ -22,7 +22,8 @@ MAX_URL_LENGTH = 2083
 _ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)?$"
 _ISO_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|z|[+-]\d{2}(:?\d{2})?)$"
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_URL = r"(?i)^https?://[^/?#\s]+([/?#].*)?$"
+# An optional user, then a host that starts before any port.
+_URL = r"(?i)^https?://([^/?#\s]*@)?[^/?#\s:@][^/?#\s@]*([/?#].*)?$"
 _NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 _INTEGER = r"^[+-]?\d+$"
 

@@ -108,8 +108,8 @@ FT_FULL_OFFER = Contract(
             "lieuTravail",
             _obj(
                 _f("libelle", "string", REQUIRED),
-                _f("latitude", "double"),
-                _f("longitude", "double"),
+                _f("latitude", "lax_double"),
+                _f("longitude", "lax_double"),
                 _f("codePostal", "string"),
                 _f("commune", "string"),
             ),

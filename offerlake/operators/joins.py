@@ -23,12 +23,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def row_key(df: DataFrame) -> Column:
-    """A key shared by exact copies of a row and, up to 64-bit hashing, by nothing else.
+    """A key shared by exact copies of a row only: a 256-bit digest of all its values.
 
     Exact copies always take the same decision in a membership filter, so the
     key only needs to tell different rows apart.
     """
-    return F.xxhash64(*[F.col(c) for c in df.columns])
+    return F.sha2(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}), 256)
 
 
 def rows_with_member(df: DataFrame, elements: Column, values: DataFrame, value_col: str) -> DataFrame:

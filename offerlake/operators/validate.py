@@ -59,8 +59,9 @@ def _kind_problem(v: Column, t: FieldType, strip: bool, kind: Column | None = No
     text = _text(v, strip, k)
     if t == "string":
         return F.when(k == "string", ok).otherwise(bad)
-    if t == "double":
-        return F.when((k == "number") | ((k == "string") & is_numeric_text(text)), ok).otherwise(bad)
+    if t in ("double", "lax_double"):
+        fine = (k == "number") | ((k == "string") & is_numeric_text(text))
+        return F.when(fine | (k == "boolean") if t == "lax_double" else fine, ok).otherwise(bad)
     if t == "long":
         num = _number(v)
         whole = (k == "number") & (num == F.floor(num))
@@ -236,8 +237,10 @@ def typed_value(v: Column, t: FieldType, strip: bool, kind: Column | None = None
     text = _text(v, strip, k)
     if t in ("string", "url"):
         return text
-    if t == "double":
-        return F.when(k == "number", _number(v)).when(k == "string", F.trim(text).try_cast("double"))
+    if t in ("double", "lax_double"):
+        value = F.when(k == "number", _number(v)).when(k == "string", F.trim(text).try_cast("double"))
+        flag = F.try_variant_get(v, "$", "boolean").cast("double")
+        return value.when(k == "boolean", flag) if t == "lax_double" else value
     if t == "long":
         return (
             F.when(k == "number", F.try_variant_get(v, "$", "bigint"))

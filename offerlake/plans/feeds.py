@@ -15,7 +15,7 @@ from offerlake.functions.labels import parse_iso_utc
 from offerlake.operators.normalize import NORMALIZED_COLUMNS, normalize_files
 from offerlake.operators.profile import explore_records
 from offerlake.sources import raw as R
-from offerlake.sources.sinks import read_normalized_csv, write_json_lines, write_normalized_csv
+from offerlake.sources.sinks import read_normalized_csv, write_day_partitioned, write_json_lines, write_normalized_csv
 from offerlake.sources.tables import read_table
 
 OUTPUT_COLUMNS = NORMALIZED_COLUMNS + ["snapshot_date"]
@@ -66,7 +66,7 @@ def run_daily_batch(raw: DataFrame, out: str, compat: bool = False) -> DataFrame
     Days present in ``raw`` are replaced; the report names every file that
     could not be read (path, source, problem).
     """
-    write_normalized_csv(normalize_files(raw, compat).select(*OUTPUT_COLUMNS), out)
+    write_normalized_csv(normalize_files(raw, compat).select(*OUTPUT_COLUMNS), out, covered=raw)
     return R.corrupt_files(raw)
 
 
@@ -178,12 +178,8 @@ def merge_day_into(raw_day: DataFrame, table: str) -> None:
         F.count(F.lit(1)).alias("n_rows"),
         F.max(winner).alias("_winner"),
     )
-    (
-        partials.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("merged_day")
-        .parquet(table)
-    )
+    covered = raw_day.select(F.col("snapshot_date").alias("merged_day"))
+    write_day_partitioned(partials, table, "parquet", "merged_day", covered=covered)
 
 
 def read_merged(spark: SparkSession, table: str) -> DataFrame:
@@ -256,15 +252,8 @@ def write_raw_snapshots(raw: DataFrame, out: str) -> DataFrame:
     ordered = recs.repartitionByRange("source", "snapshot_date", "path", "pos").sortWithinPartitions(
         "source", "snapshot_date", "path", "pos"
     )
-    write_json_lines(ordered.select("source", "snapshot_date", "value"), out, "snapshot_date", ("source",))
-    counts = landed_file_counts(raw)
-    empty_days = counts.where(F.col("n_records") == 0).select("source", "snapshot_date")
-    spark = raw.sparkSession
-    # Days whose files hold no record are replaced by an empty folder (bounded: one row per day).
-    for row in empty_days.collect():
-        day_dir = f"{out}/source={row['source']}/snapshot_date={row['snapshot_date']}"
-        spark.createDataFrame([], "value string").write.mode("overwrite").text(day_dir)
-    return counts
+    write_json_lines(ordered.select("source", "snapshot_date", "value"), out, "snapshot_date", ("source",), covered=raw)
+    return landed_file_counts(raw)
 
 
 def land_raw_snapshots(spark: SparkSession, root: str) -> DataFrame:

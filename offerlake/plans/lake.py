@@ -139,20 +139,20 @@ def filter_radius(spark: SparkSession, root: str, km: float = 150.0) -> DataFram
 
 def sort_offers_by_date(spark: SparkSession, root: str) -> DataFrame:
     cur = _current(spark, root).select("id", "dateCreation")
-    return S.global_rank(cur, S.date_order()).select("rank", "id")
+    return S.global_rank(cur, S.date_order()).select(F.col("rank").cast("int"), "id")
 
 
 def sort_offers_by_relevance(spark: SparkSession, root: str, words: str = "data,analyse") -> DataFrame:
     cur = _current(spark, root).select(
         "id", term_occurrences(words, F.col("intitule"), F.col("description")).alias("score")
     )
-    return S.global_rank(cur, [F.col("score").desc(), F.col("id").asc()]).select("rank", "id", "score")
+    return S.global_rank(cur, [F.col("score").desc(), F.col("id").asc()]).select(F.col("rank").cast("int"), "id", "score")
 
 
 def sort_offers_by_distance(spark: SparkSession, root: str) -> DataFrame:
     cur = _current(spark, root).select("id", S.distance_km(*CENTRE).alias("distance_km"))
     return S.global_rank(cur, [F.col("distance_km").asc_nulls_last(), F.col("id").asc()]).select(
-        "rank", "id", "distance_km"
+        F.col("rank").cast("int"), "id", "distance_km"
     )
 
 
@@ -179,7 +179,7 @@ def search_offers_nearby(spark: SparkSession, root: str, km: float = 200.0) -> D
     hits = S.filter_salary(hits, 30000, "A")
     ranked = hits.select("id", S.distance_km(*CENTRE).alias("distance_km"))
     return S.top_k(ranked, [F.col("distance_km").asc(), F.col("id").asc()], S.PAGE_SIZE).select(
-        "rank", "id", "distance_km"
+        F.col("rank").cast("int"), "id", "distance_km"
     )
 
 

@@ -13,4 +13,4 @@ WITH urls AS (
 )
 SELECT id, snapshot_date, field, url FROM urls
 WHERE url IS NOT NULL
-  AND NOT (regexp_matches(url, '^(?i:https?)://[^/?#\s]+([/?#].*)?$') AND length(url) <= 2083)
+  AND NOT (regexp_matches(url, '^(?i:https?)://([^/?#\s]*@)?[^/?#\s:@][^/?#\s@]*([/?#].*)?$') AND length(url) <= 2083)

@@ -45,7 +45,7 @@ def export_clean(raw: DataFrame, source: str, out: str) -> DataFrame:
     """Write one clean CSV per day (BOM, header, nested values as JSON); return records read and valid per file."""
     recs = R.records(raw, source)
     contract = FEED_CONTRACTS[source]
-    write_clean_csv(clean_records(recs, contract).drop("path", "pos"), out)
+    write_clean_csv(clean_records(recs, contract).drop("path", "pos"), out, covered=raw.where(F.col("source") == source))
     return per_file_counts(recs, contract)
 
 

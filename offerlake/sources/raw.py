@@ -24,6 +24,20 @@ from offerlake.functions.json import array_items, field, is_kind, json_kind, obj
 ADZUNA = "adzuna"
 FRANCE_TRAVAIL = "france_travail"
 SOURCES = (ADZUNA, FRANCE_TRAVAIL)
+LARGE_BYTES = 32 << 20
+
+
+def large_list() -> Column:
+    """The record list of a file over ``LARGE_BYTES``, NULL for any other.
+
+    A VARIANT holds at most 128 MiB. The list of a longer file is read element by
+    element instead, so only a single record is bound by that limit.
+    """
+    content = F.col("content")
+    array = F.when(content.rlike(r"\]\s*$"), F.from_json(content, "array<variant>"))
+    envelope = F.when(content.rlike(r"\}\s*$"), F.from_json(content, "struct<resultats: array<variant>>")["resultats"])
+    items = F.when(F.col("source") == ADZUNA, array).when(F.col("source") == FRANCE_TRAVAIL, envelope)
+    return F.when(F.octet_length(content) > LARGE_BYTES, items)
 
 
 def parse_files(raw: DataFrame) -> DataFrame:
@@ -35,9 +49,10 @@ def parse_files(raw: DataFrame) -> DataFrame:
     Travail); NULL when the file is fine.
     """
     doc = F.try_parse_json(F.col("content"))
-    parsed = raw.select("path", "source", "snapshot_date", "landed_at", doc.alias("doc"))
+    parsed = raw.select("path", "source", "snapshot_date", "landed_at", doc.alias("doc"), large_list().alias("large"))
     problem = (
-        F.when(F.col("doc").isNull(), F.lit("unparsable"))
+        F.when(F.col("large").isNotNull(), F.lit(None))
+        .when(F.col("doc").isNull(), F.lit("unparsable"))
         .when((F.col("source") == ADZUNA) & ~is_kind(F.col("doc"), "array"), F.lit("not_array"))
         .when(
             (F.col("source") == FRANCE_TRAVAIL)
@@ -53,10 +68,11 @@ def corrupt_files(raw: DataFrame) -> DataFrame:
     return parse_files(raw).where(F.col("problem").isNotNull()).select("path", "source", "problem")
 
 
-def adzuna_items(doc: Column) -> Column:
+def adzuna_items(doc: Column, large: Column | None = None) -> Column:
     """Records of an Adzuna document: its array, flattened one level when the
-    first element is itself an array (a file saved as a list of pages)."""
-    items = array_items(doc)
+    first element is itself an array (a file saved as a list of pages). ``large``
+    gives the array of a document too long for one VARIANT."""
+    items = array_items(doc) if large is None else F.coalesce(array_items(doc), large)
     paged = is_kind(F.get(items, 0), "array")
     flat = F.flatten(F.transform(items, lambda x: F.coalesce(array_items(x), F.array(x))))
     return F.when(paged, flat).otherwise(items)
@@ -77,16 +93,17 @@ def records(raw: DataFrame, source: str | None = None) -> DataFrame:
     if source is not None and source not in SOURCES:
         raise ValueError(f"unknown source {source!r}; expected one of {SOURCES}")
     files = raw if source is None else raw.where(F.col("source") == source)
-    parsed = parse_files(files).where(F.col("doc").isNotNull())
+    parsed = parse_files(files)
     items = (
-        F.when(F.col("source") == ADZUNA, adzuna_items(F.col("doc")))
-        .when(F.col("source") == FRANCE_TRAVAIL, ft_items(F.col("doc")))
+        F.when(F.col("source") == ADZUNA, adzuna_items(F.col("doc"), F.col("large")))
+        .when(F.col("source") == FRANCE_TRAVAIL, F.coalesce(ft_items(F.col("doc")), F.col("large")))
     )
-    # Build the record list in a projection (code-generated) before the generator.
+    # Build the record list in a projection (code-generated) before the generator. The outer generator
+    # with a test of pos keeps the optimizer from testing a second copy of the list in the scan.
     listed = parsed.select("source", "path", "snapshot_date", "landed_at", items.alias("items"))
     return listed.select(
-        "source", "path", "snapshot_date", "landed_at", F.posexplode("items").alias("pos", "rec")
-    )
+        "source", "path", "snapshot_date", "landed_at", F.posexplode_outer("items").alias("pos", "rec")
+    ).where(F.col("pos").isNotNull())
 
 
 def object_records(raw: DataFrame, source: str | None = None) -> DataFrame:

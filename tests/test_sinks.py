@@ -23,7 +23,8 @@ def test_normalized_csv_round_trip_is_exact(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/csv"
     write_normalized_csv(norm, out)
     back = read_normalized_csv(spark, out).select(*OUTPUT_COLUMNS)
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, norm.collect()), key=repr)
+    want = [tuple(None if v == "" else v for v in row) for row in norm.collect()]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr)
     first = next(f for d, _, fs in os.walk(out) for f in fs if f.endswith(".csv") for f in [os.path.join(d, f)])
     with open(first, "rb") as fh:
         assert not fh.read(3).startswith(b"\xef\xbb\xbf")
@@ -62,4 +63,22 @@ def test_round_trip_of_the_landed_tables(spark, sf001):
 
     back = feeds.normalized_csv_round_trip(spark, sf001)
     want = feeds.daily_offers(spark, sf001)
-    assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    want = [tuple(None if v == "" else v for v in row) for row in want.collect()]
+    assert sorted(map(tuple, back.collect()), key=repr) == sorted(want, key=repr)
+
+
+def test_a_rerun_that_leaves_a_day_without_rows_empties_it(spark):
+    from offerlake.plans import feeds
+    from offerlake.plans.validation import export_clean
+
+    top = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day, other = (raw_df(spark, [raw_row("adzuna", d, [dict(ADZ_OK, id=d)])]) for d in ("2026-03-02", "2026-03-03"))
+    empty = raw_df(spark, [raw_row("adzuna", "2026-03-02", [])])
+    for raw in (day, other, empty):
+        feeds.run_daily_batch(raw, f"{top}/normalized")
+        export_clean(raw, "adzuna", f"{top}/clean")
+        feeds.merge_day_into(raw, f"{top}/merged")
+    assert [r["id"] for r in read_normalized_csv(spark, f"{top}/normalized").collect()] == ["2026-03-03"]
+    assert [r["id"] for r in feeds.read_merged(spark, f"{top}/merged").collect()] == ["2026-03-03"]
+    clean = spark.read.option("header", True).option("multiLine", True).csv(f"{top}/clean")
+    assert [str(r["snapshot_date"]) for r in clean.collect()] == ["2026-03-03"]

@@ -78,3 +78,32 @@ def test_clean_export_writes_bom_csv_and_counts(spark):
     assert [r["id"] for r in rows] == ["a1"]
     assert json.loads(rows[0]["location"])["area"] == ["France", "Île-de-France"]
     assert rows[0]["description"] == ADZ_OK["description"]
+
+
+def test_a_url_needs_a_host(spark):
+    from pyspark.sql import functions as F
+
+    from offerlake.functions.labels import url_ok
+
+    urls = {
+        "https://example.org": True,
+        "http://user@example.org:80/x?y": True,
+        "https://:80/x": False,
+        "https://user@:80/x": False,
+        "https:///x": False,
+        "ftp://example.org": False,
+    }
+    rows = spark.createDataFrame([(u,) for u in urls], "url string").select("url", url_ok(F.col("url")).alias("ok"))
+    assert {r["url"]: r["ok"] for r in rows.collect()} == urls
+
+
+def test_only_the_full_contract_takes_a_boolean_for_a_number(spark):
+    from pyspark.sql import functions as F
+
+    from offerlake.operators.validate import check_value, typed_value
+
+    rec = spark.range(1).select(F.parse_json(F.lit("true")).alias("v"))
+    for kind, errors, value in (("double", 1, None), ("lax_double", 0, 1.0)):
+        checked = F.size(check_value(F.col("v"), F.lit("latitude"), kind, "optional", True))
+        row = rec.select(checked.alias("n"), typed_value(F.col("v"), kind, True).alias("value")).first()
+        assert (row["n"], row["value"]) == (errors, value)
