@@ -32,7 +32,7 @@ REACH = 4
 #: three standard deviations of the agreement.
 SLACK = 0.12
 _KEY = 4 * DEPTH
-_REMEMBERED = 200_000
+_REMEMBERED = 100_000
 _BLOCK = 512
 _FACTORS, _OFFSETS = np.random.default_rng(11).integers(0, 1 << 32, (2, TREES * DEPTH), dtype=np.uint32) | np.uint32(1)
 _words: dict[bytes, int] = {}

@@ -31,7 +31,7 @@ GRAM = 16
 #: Text bytes of a block, at least; a document is never split.
 BLOCK_BYTES = 2 << 20
 #: Blocks whose anchors, or candidate fragments, meet in one task on average.
-ANCHOR_BLOCKS, FRAGMENT_BLOCKS = 8, 2
+ANCHOR_BLOCKS, FRAGMENT_BLOCKS = 8, 1
 _CHUNK = 1 << 19
 _LONGEST = 64
 _NO_KEY = np.iinfo(np.int64).max

@@ -32,7 +32,7 @@ class Texts:
         longest = int(lengths.max(initial=1)) + 1
         self._inverse = powers(INVERSE, longest)
         # Place of every byte in its own text.
-        self._place = np.arange(len(data)) - np.repeat(self.starts, lengths)
+        self._place = (np.arange(len(data)) - np.repeat(self.starts, lengths)).astype(np.int32)
         self._prefix = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(data * powers(BASE, longest)[self._place], out=self._prefix[1:])
 
