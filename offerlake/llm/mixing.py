@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from offerlake.llm.tables import written
+from offerlake.operators.joins import broadcast_if_small
 
 BLOCK_DOCUMENTS = 10_000
 #: Bisection steps decided by one pass over the sources, and passes.
@@ -118,6 +119,7 @@ def mix(
         .agg(F.max(F.when(F.col("_sum") <= F.col("_room"), F.col("_turn"))).alias("_last"))
         .withColumn("_cut", F.lit(True))
     )
+    # A row for each block and epoch: for fewer than a hundred thousand the texts need no shuffle.
     taken = turns.join(ends, ["_source", "_block", "epoch"], "left").where("_cut is null or _last is not null")
     # A document's place inside its block follows from its hash.
     within = (F.col("_turn") / F.lit(2.0**64) + 0.5) * F.col("_size")
@@ -125,7 +127,7 @@ def mix(
     position = F.when(F.col("_total") > 0, F.least(start / (F.col("_epochs") * F.col("_total")), F.lit(1.0)))
     return (
         documents.withColumns(marks)
-        .join(taken, ["_source", "_block"])
+        .join(broadcast_if_small(taken), ["_source", "_block"])
         .where("_last is null or _turn <= _last")
         .withColumn("position", F.coalesce(position, F.lit(0.0)))
         .select(*[F.col(f"`{c}`") for c in documents.columns], "epoch", "position", "source_weight")

@@ -205,7 +205,8 @@ def _by_bucket(values: np.ndarray, buckets: int) -> tuple[np.ndarray, list[tuple
     bucket = (values % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
     names, start = np.unique(bucket[order], return_index=True)
-    return order, list(zip(names.tolist(), start.tolist(), np.append(start[1:], len(order)).tolist(), strict=True))
+    ends = [*start.tolist()[1:], len(order)]
+    return order, list(zip(names.tolist(), start.tolist(), ends, strict=False))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
@@ -223,7 +224,8 @@ def _send_anchors(buckets: int):
             anchors, _ = block.anchors()
             order, parts = _by_bucket(anchors, buckets)
             sent = anchors[order]
-            yield schema([{"bucket": b, "block": block.number, "anchors": sent[i:j].tobytes()} for b, i, j in parts])
+            if parts:
+                yield schema([{"bucket": b, "block": block.number, "anchors": sent[i:j].tobytes()} for b, i, j in parts])
 
     return send
 
@@ -268,7 +270,8 @@ def _send_fragments(buckets: int):
                         "text": _packed(block.data[place]),
                     }
                 )
-            yield schema(rows)
+            if rows:
+                yield schema(rows)
 
     return send
 
