@@ -137,8 +137,7 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score, learnt from the labels outside the held-out fold."""
     documents = _documents(spark, root)
     labels = read_table(spark, root, "labels").where(F.col("quality").isNotNull() & (_fold(5) != 0))
-    labelled = documents.select("doc_id", "text").join(labels.select("doc_id", "quality"), "doc_id")
-    machine = quality.learn(labelled, "text", "quality", "doc_id")
+    machine = quality.learn(documents, "text", labels, "quality", "doc_id")
     scored = documents.select(
         "doc_id",
         (_fold(5) == 0).alias("held_out"),

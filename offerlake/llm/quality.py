@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerlake.llm.samples import sample_per_group
+from offerlake.operators.joins import broadcast_if_small
 
 WORD_BUCKETS = 1 << 16
 RANGES = 16
@@ -135,24 +136,25 @@ class FactorisationMachine:
 
 
 def learn(
-    documents: DataFrame, text: str, label: str, key: str, size: int = SAMPLE_DOCUMENTS
+    documents: DataFrame, text: str, labels: DataFrame, label: str, key: str, size: int = SAMPLE_DOCUMENTS
 ) -> FactorisationMachine:
     """A machine fitted on about ``size`` documents of each label (0 or 1).
 
-    Documents weigh as the labels stand in the whole table, so scores are probabilities there. Rows
-    without a label teach nothing, and empty texts count as texts. Raises ValueError without rows.
+    ``labels`` holds ``key`` and ``label``. The labels are sampled before they meet the texts. Documents
+    weigh as the labels stand in the whole table, so scores are probabilities there. Rows without a label
+    teach nothing, and empty texts count as texts. Raises ValueError without labelled documents.
     """
-    rows = documents.select(
-        F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"), F.col(label).alias("label")
-    ).where("label in (0, 1)")
-    shares = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    if not shares:
+    marks = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("label in (0, 1)")
+    shares = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
+    texts = documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    marks = broadcast_if_small(sample_per_group(marks, "key", "label", size))
+    sample = texts.join(marks, "key").toPandas().sort_values(["key", "text"], ignore_index=True)
+    if sample.empty:
         raise ValueError("no labelled document")
-    sample = sample_per_group(rows, "key", "label", size).orderBy("key", "text").toPandas()
-    labels = sample["label"].to_numpy(float)
     taken = sample["label"].value_counts()
     weights = sample["label"].map({k: n / taken.get(k, 1) for k, n in shares.items()}).to_numpy(float)
-    return FactorisationMachine().fit(sample["text"].tolist(), labels, weights / weights.mean())
+    wanted = sample["label"].to_numpy(float)
+    return FactorisationMachine().fit(sample["text"].tolist(), wanted, weights / weights.mean())
 
 
 _features = Features()

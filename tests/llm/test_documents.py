@@ -94,7 +94,7 @@ def test_languages_are_told_apart(spark):
 def test_quality_is_learnt(spark):
     rows = [(i, _text(i) if i % 2 else " ".join(w + "###" for w in _text(i).split()), i % 2) for i in range(300)]
     rows = spark.createDataFrame(rows + [(900, None, 1), (901, "x", None)], "id int, text string, label int")
-    machine = spark.sparkContext.broadcast(quality.learn(rows.where("id % 5 <> 0"), "text", "label", "id"))
+    machine = spark.sparkContext.broadcast(quality.learn(rows, "text", rows.where("id % 5 <> 0"), "label", "id"))
     held = rows.where("id % 5 = 0 and label is not null").select("id", "label", quality.score(F.col("text"), machine).alias("s")).collect()
     assert sum((r["s"] >= 0.5) == bool(r["label"]) for r in held if r["id"] < 900) >= 58
     assert all(0 <= r["s"] <= 1 for r in held)
