@@ -10,7 +10,6 @@ window); paging takes a bounded top-k.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -28,7 +27,7 @@ from offerlake.functions.labels import (
     period_factor,
     weekly_minutes,
 )
-from offerlake.functions.text import contains_all_terms, strip_ws, term_occurrences
+from offerlake.functions.text import contains_all_terms, strip_ws
 from offerlake.operators.joins import broadcast_if_small, filter_by_membership
 
 MATCH_COLUMNS = ["id", "snapshot_date", "dateActualisation"]
@@ -41,7 +40,7 @@ def _ts(value: str | datetime) -> Column:
     return parse_iso_utc(F.lit(value), require_zone=False)
 
 
-def created_at(df: DataFrame) -> Column:
+def created_at() -> Column:
     """dateCreation read as ISO 8601 UTC; unparsable text gives NULL."""
     return parse_iso_utc(F.col("dateCreation"), require_zone=False)
 
@@ -58,12 +57,12 @@ def filter_recent(df: DataFrame, days: int, as_of: str | datetime) -> DataFrame:
     """publieeDepuis / max_days_old: created in ``[as_of - days, as_of]``."""
     hi = _ts(as_of)
     lo = hi - F.make_interval(days=F.lit(days))
-    return df.where(created_at(df).between(lo, hi))
+    return df.where(created_at().between(lo, hi))
 
 
 def filter_created_range(df: DataFrame, lo: str | None = None, hi: str | None = None) -> DataFrame:
     """minCreationDate / maxCreationDate, both included."""
-    c = created_at(df)
+    c = created_at()
     cond = c.isNotNull()
     if lo is not None:
         cond = cond & (c >= _ts(lo))
@@ -126,8 +125,18 @@ QUALIFICATION_CLASSES = {0: [str(i) for i in range(1, 9)], 9: ["9"]}
 FULL_TIME_LABELS = {True: "Temps plein", False: "Temps partiel"}
 
 
-def filter_classes(df: DataFrame, qualification: int | None = None, tempsPlein: bool | None = None) -> DataFrame:
-    """qualification (0 or 9) and tempsPlein (true: full time, false: part time)."""
+def working_time_class() -> Column:
+    """dureeHebdo: 0 not stated, 1 full time, 2 part time; NULL for any other label."""
+    label = F.col("dureeTravailLibelleConverti")
+    return (
+        F.when(label.isNull(), 0).when(label == FULL_TIME_LABELS[True], 1).when(label == FULL_TIME_LABELS[False], 2)
+    )
+
+
+def filter_classes(
+    df: DataFrame, qualification: int | None = None, tempsPlein: bool | None = None, dureeHebdo: int | None = None
+) -> DataFrame:
+    """qualification (0 or 9), tempsPlein (true: full time, false: part time) and dureeHebdo (0, 1 or 2)."""
     cond = F.lit(True)
     if qualification is not None:
         cond = cond & F.coalesce(F.col("qualificationCode").isin(*QUALIFICATION_CLASSES[qualification]), F.lit(False))
@@ -135,6 +144,8 @@ def filter_classes(df: DataFrame, qualification: int | None = None, tempsPlein:
         cond = cond & F.coalesce(
             F.col("dureeTravailLibelleConverti") == F.lit(FULL_TIME_LABELS[tempsPlein]), F.lit(False)
         )
+    if dureeHebdo is not None:
+        cond = cond & F.coalesce(working_time_class() == F.lit(dureeHebdo), F.lit(False))
     return df.where(cond)
 
 
@@ -149,6 +160,16 @@ def filter_requirements(df: DataFrame, licence_labels: DataFrame) -> DataFrame:
     return filter_by_membership(df, elements, wanted, "label", keep_members=True)
 
 
+def filter_education(df: DataFrame, levels: DataFrame) -> DataFrame:
+    """niveauFormation: any education entry has the label of a wanted level, trimmed and ignoring case.
+
+    ``levels`` has a ``libelle`` column.
+    """
+    wanted = levels.select(F.lower(strip_ws(F.col("libelle"))).alias("label"))
+    elements = F.transform(F.col("formations"), lambda f: F.lower(strip_ws(f["niveauLibelle"])))
+    return filter_by_membership(df, elements, wanted, "label", keep_members=True)
+
+
 def filter_partners(df: DataFrame, names: DataFrame, mode: str = "INCLUS") -> DataFrame:
     """partenaires + modeSelectionPartenaires.
 
@@ -246,6 +267,11 @@ def filter_communes(df: DataFrame, commune_codes: DataFrame) -> DataFrame:
     return keyed.join(broadcast_if_small(codes), "_commune", "left_semi").drop("_commune")
 
 
+def filter_commune_codes(df: DataFrame, codes: str) -> DataFrame:
+    """commune: the offer's commune is one of the comma-separated codes."""
+    return df.where(F.col("lieuTravail.commune").isin(*[code.strip() for code in codes.split(",")]))
+
+
 def distance_km(lat0: float, lon0: float) -> Column:
     return haversine_km(F.col("lieuTravail.latitude"), F.col("lieuTravail.longitude"), lat0, lon0)
 
@@ -298,27 +324,27 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank", part
     return ranked.drop("_pid", "_local", "_offset")
 
 
-def exact_median(df: DataFrame, group: str, value: str, out: str = "median") -> DataFrame:
-    """Exact median of ``value`` per ``group`` (NULL group included), without gathering a group.
+def value_statistics(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Count, minimum, maximum, mean and exact median of ``value`` per ``group`` (NULL group included).
 
-    Rows are ranked by (group, value) over the whole table with
-    ``global_rank``, so a hot group spans many range partitions. Per group the
-    count and first rank (a map-side combined aggregate) locate the one or two
-    middle ranks; only those rows are kept and averaged.
+    Rows are first counted per distinct value, in every task before the shuffle, so a group with very many
+    rows arrives as its distinct values. A running count over these finds the middle.
     """
-    ranked = global_rank(
-        df.select(group, value).where(F.col(value).isNotNull()),
-        [F.col(group).asc_nulls_first(), F.col(value).asc()],
-        "_r",
-    )
-    stats = ranked.groupBy(group).agg(F.count(F.lit(1)).alias("_n"), F.min("_r").alias("_start"))
-    lo = F.col("_start") + F.floor((F.col("_n") - 1) / 2)
-    hi = F.col("_start") + F.floor(F.col("_n") / 2)
-    joined = ranked.alias("r").join(
-        broadcast_if_small(stats).alias("s"), F.col(f"r.{group}").eqNullSafe(F.col(f"s.{group}"))
+    counted = df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+    whole = Window.partitionBy(group)
+    placed = counted.withColumn("_upto", F.sum("_c").over(whole.orderBy(value))).withColumn("_n", F.sum("_c").over(whole))
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("_upto") >= place) & (F.col("_upto") - F.col("_c") < place), F.col(value)))
+
+    lower, upper = F.floor((F.col("_n") + 1) / 2), F.floor(F.col("_n") / 2) + 1
+    return placed.groupBy(group).agg(
+        F.sum("_c").alias("n"),
+        F.min(value).alias("min"),
+        F.max(value).alias("max"),
+        (F.sum(F.col(value) * F.col("_c")) / F.sum("_c")).alias("avg"),
+        ((at(lower) + at(upper)) / 2).alias("median"),
     )
-    middle = joined.where(F.col("r._r").between(lo, hi))
-    return middle.groupBy(F.col(f"r.{group}").alias(group)).agg(F.avg(F.col(f"r.{value}")).alias(out))
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, offset: int = 0, rank_col: str = "rank") -> DataFrame:
@@ -347,56 +373,12 @@ def page_range(df: DataFrame, order: list[Column], spec: str = "0-49", rank_col:
 SEARCH_FACETS = ("typeContrat", "experienceExige", "qualificationCode", "natureContrat")
 
 
-def facet_counts(df: DataFrame, facets: tuple[str, ...] = SEARCH_FACETS) -> DataFrame:
-    """Rows per value of each facet column (filtre, valeur, n); NULL values left out.
+def facet_counts(df: DataFrame, facets: tuple[str, ...] = SEARCH_FACETS, by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per value of each facet column (filtre, valeur, n), within ``by`` if given; NULL values left out.
 
     One unpivot then one aggregation with map-side partial counts, so a hot
     value (a third of the rows) is pre-aggregated before the shuffle.
     """
-    long = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("filtre"), F.col(f).cast("string").alias("valeur")) for f in facets])
-        ).alias("_f")
-    ).select("_f.filtre", "_f.valeur")
-    return long.where(F.col("valeur").isNotNull()).groupBy("filtre", "valeur").agg(F.count(F.lit(1)).alias("n"))
-
-
-@dataclass
-class SearchResult:
-    page: DataFrame
-    facets: DataFrame
-    total: DataFrame
-
-
-def search_offers(
-    current: DataFrame,
-    motsCles: str | None = None,
-    typeContrat: list[str] | None = None,
-    qualification: int | None = None,
-    sort: int = 1,
-    range_spec: str = "0-49",
-    centre: tuple[float, float] | None = None,
-    facets: tuple[str, ...] = SEARCH_FACETS,
-) -> SearchResult:
-    """The provider's search over current offers: filters ANDed, sorted, one page.
-
-    Facets and the total are counted over all matches before paging.
-    """
-    hits = current
-    if motsCles:
-        hits = filter_keywords(hits, motsCles)
-    hits = filter_codes(hits, typeContrat=typeContrat)
-    hits = filter_classes(hits, qualification=qualification)
-    if sort == 1:
-        order = date_order()
-    elif sort == 0:
-        order = [term_occurrences(motsCles or "", F.col("intitule"), F.col("description")).desc(), F.col("id").asc()]
-    elif sort == 2:
-        if centre is None:
-            raise ValueError("sort 2 needs a centre")
-        order = [distance_km(*centre).asc_nulls_last(), F.col("id").asc()]
-    else:
-        raise ValueError("sort must be 0, 1 or 2")
-    page = page_range(hits, order, range_spec)
-    total = hits.agg(F.count(F.lit(1)).alias("n_matches"))
-    return SearchResult(page=page, facets=facet_counts(hits, facets), total=total)
+    values = F.array(*[F.struct(F.lit(f).alias("filtre"), F.col(f).cast("string").alias("valeur")) for f in facets])
+    long = df.select(*by, F.inline(values)).where(F.col("valeur").isNotNull())
+    return long.groupBy(*by, "filtre", "valeur").agg(F.count(F.lit(1)).alias("n"))

@@ -6,7 +6,7 @@ import json
 from decimal import Decimal
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -207,6 +207,43 @@ def corrupt_snapshot_files(spark: SparkSession, root: str) -> DataFrame:
     return R.corrupt_files(_raw(spark, root))
 
 
+def feed_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Files, unreadable files and offers per source and calendar day, next to the week before's mean."""
+    return daily_feed_health(_raw(spark, root))
+
+
+def daily_feed_health(raw: DataFrame, usual_days: int = 7) -> DataFrame:
+    """One row per source and day of the whole span, days without a file included.
+
+    ``usual_offers`` is the mean over up to ``usual_days`` days before; NULL on the first day.
+    """
+    landed = raw.select("source", "snapshot_date")
+    span = landed.agg(F.min("snapshot_date").alias("first"), F.max("snapshot_date").alias("last"))
+    every_day = F.sequence(span.select("first").scalar(), span.select("last").scalar())
+    calendar = landed.select("source").distinct().select("source", F.explode(every_day).alias("day"))
+
+    def tally(rows: DataFrame, n_files: int, n_corrupt: Column, n_offers: int) -> DataFrame:
+        return rows.select(
+            "source",
+            F.col("snapshot_date").alias("day"),
+            F.lit(n_files).alias("f"),
+            n_corrupt.cast("int").alias("c"),
+            F.lit(n_offers).alias("o"),
+        )
+
+    files = tally(R.parse_files(raw), 1, F.col("problem").isNotNull(), 0)
+    offers = tally(R.records(raw), 0, F.lit(0), 1)
+    per_day = files.unionByName(offers).groupBy("source", "day").agg(
+        F.sum("f").alias("n_files"), F.sum("c").alias("n_corrupt"), F.sum("o").alias("n_offers")
+    )
+    before = Window.partitionBy("source").orderBy("day").rowsBetween(-usual_days, -1)
+    return (
+        calendar.join(per_day, ["source", "day"], "left")
+        .fillna(0, ["n_files", "n_corrupt", "n_offers"])
+        .withColumn("usual_offers", F.avg("n_offers").over(before))
+    )
+
+
 def profile_envelope_keys(spark: SparkSession, root: str) -> DataFrame:
     return R.envelope_keys(_raw(spark, root))
 

@@ -9,9 +9,12 @@ from pyspark.sql import types as T
 from offerlake.functions.labels import annual_salary, url_ok
 from offerlake.functions.text import strip_ws, term_occurrences
 from offerlake.operators import search as S
+from offerlake.operators.combined_search import CodeTables, answer_searches
 from offerlake.operators.current import current_offers, current_summary
+from offerlake.operators.history import HISTORY_COLUMNS, offer_history
 from offerlake.operators.joins import broadcast_if_small
-from offerlake.sources.tables import read_table
+from offerlake.session import work_dir
+from offerlake.sources.tables import read_table, saved
 
 CENTRE = (46.0, 2.0)
 
@@ -40,6 +43,12 @@ def current_ft_offers(spark: SparkSession, root: str) -> DataFrame:
     return current_summary(_offers(spark, root))
 
 
+def ft_offer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of every offer with the days they were valid; whole offers are saved in the shared folder."""
+    history = saved(offer_history(_offers(spark, root)), work_dir(spark, "offer_history"))
+    return history.select(*HISTORY_COLUMNS)
+
+
 # ------------------------------------------------------------------ filters over every landed version
 
 
@@ -130,6 +139,38 @@ def filter_region(spark: SparkSession, root: str, region: str = "11") -> DataFra
     return _matches(S.filter_communes(_offers(spark, root), codes))
 
 
+def filter_communes(spark: SparkSession, root: str, commune: str = "75056,01001, 2A001,13001,69001") -> DataFrame:
+    return _matches(S.filter_commune_codes(_offers(spark, root), commune))
+
+
+def filter_education(spark: SparkSession, root: str, niveauFormation: str = "NV2") -> DataFrame:
+    """Offers asking for an education level, given by its code."""
+    levels = _labels(spark, root, "niveauxFormations").where(F.col("code") == niveauFormation)
+    return _matches(S.filter_education(_offers(spark, root), levels))
+
+
+def filter_adapted_companies(spark: SparkSession, root: str) -> DataFrame:
+    return _matches(S.filter_flags(_offers(spark, root), entreprisesAdaptees=True))
+
+
+def filter_working_time(spark: SparkSession, root: str) -> DataFrame:
+    """Offers of each working-time class (dureeHebdo); labels of no class are left out."""
+    classed = _offers(spark, root).select(S.working_time_class().alias("dureeHebdo"), *S.MATCH_COLUMNS)
+    return classed.where(F.col("dureeHebdo").isNotNull())
+
+
+def filter_rome_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Offers of every occupation with an even code number, in the two activities most frequent among them."""
+    occupations = _labels(spark, root, "metiers").where(F.col("code").rlike("[02468]$"))
+    codes = occupations.select(F.col("code").alias("romeCode")).distinct()
+    offers = _offers(spark, root).select(*S.MATCH_COLUMNS, "romeCode", "codeNAF")
+    requested = offers.join(broadcast_if_small(codes), "romeCode", "left_semi")
+    counts = requested.where(F.col("codeNAF").isNotNull()).groupBy("codeNAF").agg(F.count(F.lit(1)).alias("n"))
+    activities = counts.orderBy(F.col("n").desc(), F.col("codeNAF").asc()).limit(2).select("codeNAF")
+    found = requested.join(F.broadcast(activities), "codeNAF", "left_semi")
+    return found.select(*S.MATCH_COLUMNS, "romeCode", "codeNAF")
+
+
 def filter_radius(spark: SparkSession, root: str, km: float = 150.0) -> DataFrame:
     return _matches(S.filter_radius(_offers(spark, root), [CENTRE], km))
 
@@ -161,26 +202,55 @@ def page_range(spark: SparkSession, root: str, spec: str = "100-149") -> DataFra
     return S.page_range(cur, S.date_order(), spec).select("rank", "id")
 
 
-def search_offers(spark: SparkSession, root: str) -> DataFrame:
-    """First page (50) of: 'data' in text, CDI or CDD, qualification class 0, newest first."""
-    res = S.search_offers(_current(spark, root), motsCles="data", typeContrat=["CDI", "CDD"], qualification=0, sort=1)
-    return res.page.select("rank", "id", "dateCreation", "intitule", "typeContrat")
+def _code_tables(spark: SparkSession, root: str) -> CodeTables:
+    return CodeTables(*[read_table(spark, root, name) for name in ("geo_communes", "geo_departments", "referentials")])
 
 
-def search_offers_result(spark: SparkSession, root: str) -> S.SearchResult:
-    """The same search with its facet counts and match total."""
-    return S.search_offers(_current(spark, root), motsCles="data", typeContrat=["CDI", "CDD"], qualification=0, sort=1)
+def search_offers(spark: SparkSession, root: str) -> DataFrame:
+    """First page (50) of: 'data' in text, CDI or CDD, qualification class 0, newest first.
+
+    Facet counts over all matches are saved beside the run's matches in the shared folder.
+    """
+    search = {"motsCles": "data", "typeContrat": ["CDI", "CDD"], "qualification": 0, "sort": 1}
+    found = answer_searches(
+        _current(spark, root), _code_tables(spark, root), [search], work_dir(spark, "search_offers")
+    )
+    return found.page.select("rank", "id", "dateCreation", "intitule", "typeContrat")
 
 
 def search_offers_nearby(spark: SparkSession, root: str, km: float = 200.0) -> DataFrame:
-    """Keyword + radius + annual salary >= 30000, nearest first, first page."""
-    hits = S.filter_keywords(_current(spark, root), "data")
-    hits = S.filter_radius(hits, [CENTRE], km)
-    hits = S.filter_salary(hits, 30000, "A")
-    ranked = hits.select("id", S.distance_km(*CENTRE).alias("distance_km"))
-    return S.top_k(ranked, [F.col("distance_km").asc(), F.col("id").asc()], S.PAGE_SIZE).select(
-        F.col("rank").cast("int"), "id", "distance_km"
+    """Keyword + radius + annual salary >= 30000, nearest first, first page; facets saved as by search_offers."""
+    search = {"motsCles": "data", "centre": CENTRE, "distance": km, "salaireMin": 30000, "sort": 2}
+    found = answer_searches(
+        _current(spark, root), _code_tables(spark, root), [search], work_dir(spark, "search_offers_nearby")
     )
+    return found.page.select("rank", "id", F.col("place").alias("distance_km"))
+
+
+SAVED_SEARCHES = [
+    {"motsCles": "data", "typeContrat": ["CDI", "CDD"], "tempsPlein": True, "salaireMin": 24000, "periodeSalaire": "A"},
+    {
+        "departement": ["75", "01"],
+        "experience": 1,
+        "origineOffre": ["1"],
+        "publieeDepuis": 30,
+        "as_of": "2026-04-26T00:00:00Z",
+    },
+    {"dureeHebdoMin": "3500", "dureeContratMax": 12, "qualification": 0, "minCreationDate": "2026-03-15T00:00:00Z"},
+    {"commune": "75056", "natureContrat": ["E1"]},
+    {"niveauFormation": "NV3", "experienceExigence": ["E"]},
+]
+
+
+def saved_searches(spark: SparkSession, root: str, searches: list[dict] | None = None) -> DataFrame:
+    """Answer all saved searches in one job: first page and total of each, newest offers first.
+
+    The current offers are found once and saved; every search then filters that copy.
+    """
+    folder = work_dir(spark, "saved_searches")
+    offers = saved(_current(spark, root), f"{folder}/offers")
+    found = answer_searches(offers, _code_tables(spark, root), searches or SAVED_SEARCHES, folder)
+    return found.page.select("search", "rank", "id", "total")
 
 
 FACETS = ("typeContrat", "experienceExige", "qualificationCode", "natureContrat", "romeCode")
@@ -224,16 +294,8 @@ def salary_by_rome(spark: SparkSession, root: str) -> DataFrame:
     cur = _current(spark, root).select(
         F.col("romeCode").alias("rome_code"), annual_salary(F.col("salaire.libelle")).alias("annual")
     )
-    known = cur.where(F.col("annual").isNotNull())
-    stats = known.groupBy("rome_code").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("annual").alias("min_annual"),
-        F.max("annual").alias("max_annual"),
-        F.avg("annual").alias("avg_annual"),
-    )
-    med = S.exact_median(known, "rome_code", "annual", "median_annual")
-    joined = stats.alias("s").join(broadcast_if_small(med).alias("m"), F.col("s.rome_code").eqNullSafe(F.col("m.rome_code")))
-    return joined.select("s.rome_code", "n", "min_annual", "max_annual", "avg_annual", "median_annual")
+    stats = S.value_statistics(cur, "rome_code", "annual")
+    return stats.select("rome_code", "n", *[F.col(c).alias(f"{c}_annual") for c in ("min", "max", "avg", "median")])
 
 
 def top_companies(spark: SparkSession, root: str, k: int = 20) -> DataFrame:

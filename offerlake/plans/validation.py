@@ -88,7 +88,10 @@ def validate_ft_full(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejects_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Failures per contract, field and error: failing rows and distinct records."""
+    """Failures per contract, field and error, and the records they are in.
+
+    A record fails a field at most once, so both counts are the same.
+    """
     raw = read_table(spark, root, "raw_files")
     adz = R.records(raw, R.ADZUNA)
     ft = R.records(raw, R.FRANCE_TRAVAIL)
@@ -99,7 +102,7 @@ def rejects_summary(spark: SparkSession, root: str) -> DataFrame:
     ]
     allr = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return allr.groupBy("contract", "field", "error").agg(
-        F.count(F.lit(1)).alias("n_failures"), F.count_distinct("path", "pos").alias("n_records")
+        F.count(F.lit(1)).alias("n_failures"), F.count(F.lit(1)).alias("n_records")
     )
 
 

@@ -54,19 +54,20 @@ def test_global_rank_is_a_total_order(spark):
     assert sorted(r["rank"] for r in ranked.collect()) == list(range(1, 501))
 
 
-def test_exact_median_with_a_hot_and_a_null_group(spark):
+def test_value_statistics_with_a_hot_and_a_null_group(spark):
     import statistics
 
-    from offerlake.operators.search import exact_median
+    from offerlake.operators.search import value_statistics
 
     rnd = random.Random(11)
     rows = [("hot", float(rnd.randint(0, 90))) for _ in range(301)]
     rows += [("even", 1.0), ("even", 4.0), (None, 7.0), (None, 2.0), (None, 9.0), ("one", 5.0), ("one", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(3)
-    got = {r["g"]: r["median"] for r in exact_median(df, "g", "v").collect()}
+    got = {r["g"]: tuple(r)[1:] for r in value_statistics(df, "g", "v").collect()}
     want = {}
     for g in {r[0] for r in rows}:
-        want[g] = statistics.median([v for k, v in rows if k == g and v is not None])
+        v = [v for k, v in rows if k == g and v is not None]
+        want[g] = (len(v), min(v), max(v), statistics.fmean(v), statistics.median(v))
     assert got == want
 
 
