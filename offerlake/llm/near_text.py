@@ -2,16 +2,17 @@
 
 Documents with the same set of shingles become one node. Each node has several signatures, one for each
 tree of the forest; in a tree's sorted order, nodes that share the longest prefix stand side by side.
-Nodes that share at least the first ``REGION_DEPTH`` values form a region. There, depth adapts to the
-crowd: a node is first compared with the head of the region's fullest leaf, however deep that lies, and
-then, if still apart, with its neighbours in the order whose whole signatures are alike. Every link is
-confirmed on the full shingle sets.
+Nodes that share at least the first ``REGION_DEPTH`` values form a region. A node is first compared with
+the head of the region's fullest leaf, which joins most copies of one text at little cost, and then with
+every node of the region that is still apart from it. Very full regions are divided by further values, no
+deeper than alike texts still meet in some tree; what is left is compared in full, dealt over tasks.
+Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlake.llm.components import components
 from offerlake.llm.tables import written
@@ -26,8 +28,13 @@ from offerlake.llm.tables import written
 TREES = 16
 DEPTH = 8
 REGION_DEPTH = 2
-#: Following nodes in a tree's order that a node may be compared with.
+#: Larger regions are crowds: their pairs are not listed, only what they join.
 REACH = 4
+#: Regions with more nodes are divided by the first ``CROWD_DEPTH`` values. Texts that are 80 % alike share
+#: these in at least one tree in 998 of 1000 cases.
+CROWD, CROWD_DEPTH = 2048, 5
+#: Nodes, and bytes of text, of a crowd that one task holds.
+PART, PART_BYTES = 512, 1 << 20
 #: Pairs whose signatures agree by this much less than the wanted similarity are still confirmed: over
 #: three standard deviations of the agreement.
 SLACK = 0.12
@@ -119,6 +126,95 @@ def _neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last = rows.tail(REACH)
 
 
+@F.pandas_udf(T.BinaryType())
+def _brief(signatures: pd.Series) -> pd.Series:
+    """The last byte of every value."""
+    return signatures.map(lambda s: s[3::4])
+
+
+def _dealt(members: DataFrame, most: int) -> DataFrame:
+    """Members (crowd, node, component, weight, item) dealt so that every two of a crowd from different
+    components meet: each lies in one part of its crowd, and those outside the crowd's largest component
+    also ask in every part."""
+    sizes = members.groupBy("crowd", "component").agg(F.sum("weight").alias("weight"))
+    crowds = sizes.groupBy("crowd").agg(
+        F.ceil(F.sum("weight") / most).cast("int").alias("parts"),
+        F.max_by("component", F.struct("weight", "component")).alias("largest"),
+        F.count("component").alias("components"),
+    )
+    rows = members.join(crowds.where("components > 1"), "crowd")
+    own = F.pmod(F.xxhash64("node"), "parts").cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    held = rows.select("crowd", own.alias("part"), F.lit(False).alias("asks"), "node", "component", "item")
+    asking = rows.where("component <> largest").select(
+        "crowd", every.alias("part"), F.lit(True).alias("asks"), "node", "component", "item"
+    )
+    return held.union(asking).repartition("crowd", "part").sortWithinPartitions("crowd", "part", "asks")
+
+
+def _joined(compare: Callable[[pd.Series], Callable[[object], np.ndarray]]):
+    """Pairs that join the same nodes as all alike pairs of different components do, but at most about two
+    for each row. ``compare`` takes the items of a part and gives a test of one item against them."""
+
+    def join(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        key, held, test = None, [], None
+        for batch in batches:
+            for new, rows in batch.groupby(["crowd", "part"], sort=False):
+                if new != key:
+                    key, held, test = new, [], None
+                if not rows["asks"].all():
+                    held.append(rows[~rows["asks"]])
+                asking = rows[rows["asks"]]
+                if not len(asking) or not held:
+                    continue
+                if test is None:
+                    part = pd.concat(held)
+                    nodes, components_, test = part["node"].to_numpy(), part["component"].to_numpy(), compare(part["item"])
+                    root = np.arange(len(part))
+                pairs = []
+                for node, component, item in zip(asking["node"], asking["component"], asking["item"], strict=True):
+                    roots = np.unique(root[test(item) & (components_ != component)])
+                    if len(roots):
+                        pairs += [(node, other) for other in nodes[roots]]
+                        root[np.isin(root, roots)] = roots[0]
+                yield pd.DataFrame(pairs, columns=["a", "b"], dtype="int64")
+
+    return join
+
+
+def _agreeing(percent: int):
+    """Test of brief signatures: whether they agree about as much as linked sets do."""
+    least = (percent / 100 - SLACK) * TREES * DEPTH
+
+    def compare(items: pd.Series):
+        held = np.frombuffer(b"".join(items), np.uint8).reshape(-1, TREES * DEPTH)
+        return lambda item: np.count_nonzero(held == np.frombuffer(item, np.uint8), axis=1) >= least
+
+    return compare
+
+
+def _linked(words: int, percent: int):
+    """Test of texts: whether their shingle sets are linked."""
+
+    def compare(items: pd.Series):
+        sets = [shingles(text, words) for text in items]
+        sizes = np.array([len(s) for s in sets])
+        known, place = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.cumsum(sizes) - sizes
+
+        def test(item: str) -> np.ndarray:
+            own = shingles(item, words)
+            at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+            has = np.zeros(len(known), np.int32)
+            has[at[known[at] == own]] = 1
+            common = np.add.reduceat(has[place], starts)
+            return 100 * common >= percent * (sizes + len(own) - common)
+
+        return test
+
+    return compare
+
+
 def agreement(left: Column, right: Column) -> Column:
     """Share of hash functions with the same least value: an estimate of the sets' similarity."""
 
@@ -172,7 +268,7 @@ def near_duplicates(documents: DataFrame, key: str, text: str, words: int = 5, p
         leaves.groupBy("tree", region)
         .agg(F.sum("size").alias("size"), F.max(F.struct("size", "leaf", "head")).alias("fullest"))
         .where("size > 1")
-        .select("tree", "region", F.col("fullest.head.node").alias("head"))
+        .select("tree", "region", "size", F.col("fullest.head.node").alias("head"))
     )
     crowded = written(
         forest.select("node", "tree", "leaf", region).join(regions, ["tree", "region"]), "forest"
@@ -180,8 +276,8 @@ def near_duplicates(documents: DataFrame, key: str, text: str, words: int = 5, p
 
     heads = crowded.where("node <> head").groupBy("node", "head").count()
     first = heads.groupBy(F.col("node").alias("a")).agg(F.max_by("head", F.struct("count", "head")).alias("b"))
-    ordered = crowded.repartitionByRange("tree", "leaf", "node").sortWithinPartitions("tree", "leaf", "node")
-    beside = ordered.select("tree", "region", "node").mapInPandas(_neighbours, "a bigint, b bigint")
+    small = crowded.where(F.col("size") <= REACH + 1).repartition("tree", "region").sortWithinPartitions("tree", "region")
+    beside = small.select("tree", "region", "node").mapInPandas(_neighbours, "a bigint, b bigint")
     beside = written(beside.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "neighbours")
 
     suspects = crowded.select("node").distinct().join(nodes.select("node", "first"), "node")
@@ -196,7 +292,21 @@ def near_duplicates(documents: DataFrame, key: str, text: str, words: int = 5, p
         .where(F.coalesce("ca", "a") != F.coalesce("cb", "b"))
         .select("a", "b")
     )
-    group = components(found.union(_confirmed(_likely(apart, nodes, percent), texts, words, percent)))
+    found = found.union(_confirmed(_likely(apart, nodes, percent), texts, words, percent))
+
+    # Nodes of crowds that may be linked, directly or through others, form a family; it is compared in full.
+    prefix = F.when(F.col("size") > CROWD, F.expr(f"substring(leaf, 1, {4 * CROWD_DEPTH})")).otherwise(F.col("region"))
+    crowds = crowded.where(F.col("size") > REACH + 1).select("node", F.xxhash64("tree", prefix).alias("crowd"))
+    known = nodes.join(group, "node", "left").select("node", F.coalesce("component", "node").alias("component"), "signature")
+    briefs = known.join(crowds.select("node").distinct(), "node").withColumn("item", _brief("signature"))
+    members = crowds.join(briefs, "node").select("crowd", "node", "component", F.lit(1).alias("weight"), "item")
+    maybe = components(_dealt(members, PART).mapInPandas(_joined(_agreeing(percent)), "a bigint, b bigint"))
+    families = maybe.union(maybe.select("component", "component").distinct()).toDF("node", "crowd")
+    members = families.join(known, "node").join(texts, "node").select(
+        "crowd", "node", "component", F.octet_length("text").alias("weight"), F.col("text").alias("item")
+    )
+    links = _dealt(members, PART_BYTES).mapInPandas(_joined(_linked(words, percent)), "a bigint, b bigint")
+    group = components(found.union(links))
 
     named = nodes.join(group, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = named.groupBy("component").agg(F.min("first").alias("least"))

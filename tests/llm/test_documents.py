@@ -3,6 +3,7 @@
 import math
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from offerlake.llm import language, mixing, near_text, quality, repeats, sharding
@@ -74,6 +75,28 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_text.near_duplicates(_documents(spark, []), "doc_id", "text").collect() == []
 
 
+def test_near_duplicates_in_a_large_family_equal_brute_force(spark):
+    """Thousands of made-up advertisements from the same phrases, of which few are near duplicates."""
+    rng = random.Random(8)
+    phrases = [[_text(100 * slot + i, 6) for i in range(4)] for slot in range(40)]
+    filled = [[rng.choices(range(4), [18, 1, 1, 1])[0] for _ in phrases] for _ in range(3000)]
+    texts = [" ".join(p[i] for p, i in zip(phrases, f, strict=True)) for f in filled]
+    found = near_text.near_duplicates(_documents(spark, [(i, t, None, None) for i, t in enumerate(texts)]), "doc_id", "text")
+    found = {r["key"]: r["component"] for r in found.collect()}
+
+    names, sets = {}, np.zeros((len(texts), 20_000), np.float32)
+    for i, text in enumerate(texts):
+        words = text.split()
+        sets[i, [names.setdefault(s, len(names)) for s in zip(*(words[n:] for n in range(5)))]] = 1
+    common, sizes = sets @ sets.T, sets.sum(axis=1)
+    linked = 100 * common >= 80 * (sizes[:, None] + sizes - common)
+    group, before = np.arange(len(texts)), None
+    while before is None or (group != before).any():
+        before, group = group, np.array([group[row].min() for row in linked])
+    assert 300 < len(set(group.tolist())) < 2900
+    assert found == dict(enumerate(group.tolist()))
+
+
 def test_components_of_chains_hubs_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (200, 200), (160, 101)]
     found = {r["node"]: r["component"] for r in components(spark.createDataFrame(links, "x bigint, y bigint")).collect()}
