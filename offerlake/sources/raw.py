@@ -40,16 +40,33 @@ def large_list() -> Column:
     return F.when(F.octet_length(content) > LARGE_BYTES, items)
 
 
+def _of_large(value: Column) -> Column:
+    """A value read from the text of a France Travail file over ``LARGE_BYTES``, NULL for any other file."""
+    return F.when((F.col("source") == FRANCE_TRAVAIL) & (F.octet_length("content") > LARGE_BYTES), value)
+
+
 def parse_files(raw: DataFrame) -> DataFrame:
     """Parse each file's content once; ``doc`` is NULL when it is not one JSON document.
 
     ``try_parse_json`` rejects truncated text, trailing text, duplicate keys and
     ``NaN``. ``problem`` names why a file cannot be read as its source's snapshot
     shape: ``unparsable``, ``not_array`` (Adzuna) or ``no_resultats`` (France
-    Travail); NULL when the file is fine.
+    Travail); NULL when the file is fine. ``large`` and the columns named after it
+    hold what is read from a file too long for one VARIANT: its records, and a
+    France Travail envelope's facets and top-level keys.
     """
     doc = F.try_parse_json(F.col("content"))
-    parsed = raw.select("path", "source", "snapshot_date", "landed_at", doc.alias("doc"), large_list().alias("large"))
+    content = F.col("content")
+    parsed = raw.select(
+        "path",
+        "source",
+        "snapshot_date",
+        "landed_at",
+        doc.alias("doc"),
+        large_list().alias("large"),
+        _of_large(F.from_json(content, "struct<filtresPossibles: array<variant>>")["filtresPossibles"]).alias("large_facets"),
+        _of_large(F.json_object_keys(content)).alias("large_keys"),
+    )
     problem = (
         F.when(F.col("large").isNotNull(), F.lit(None))
         .when(F.col("doc").isNull(), F.lit("unparsable"))
@@ -128,7 +145,9 @@ def record_listing(raw: DataFrame, source: str) -> DataFrame:
 def envelope_keys(raw: DataFrame) -> DataFrame:
     """Top-level keys of every parsable France Travail document that is an object."""
     parsed = parse_files(raw.where(F.col("source") == FRANCE_TRAVAIL))
-    return parsed.select("path", F.explode(F.map_keys(object_entries(F.col("doc")))).alias("key"))
+    large = F.when(F.col("large").isNotNull(), F.col("large_keys"))
+    keys = F.when(F.col("doc").isNull(), large).otherwise(F.map_keys(object_entries(F.col("doc"))))
+    return parsed.select("path", F.explode(keys).alias("key"))
 
 
 def facets(raw: DataFrame) -> DataFrame:
@@ -138,7 +157,10 @@ def facets(raw: DataFrame) -> DataFrame:
     filtre, valeur_possible, nb_resultats, as sent.
     """
     parsed = parse_files(raw.where(F.col("source") == FRANCE_TRAVAIL))
-    facet_list = F.when(is_kind(F.col("doc"), "object"), array_items(field(F.col("doc"), "filtresPossibles")))
+    large = F.when(F.col("large").isNotNull(), F.col("large_facets"))
+    facet_list = F.when(F.col("doc").isNull(), large).when(
+        is_kind(F.col("doc"), "object"), array_items(field(F.col("doc"), "filtresPossibles"))
+    )
     per_facet = parsed.select("path", "snapshot_date", F.explode(facet_list).alias("facet"))
     per_value = per_facet.select(
         "path",

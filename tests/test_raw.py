@@ -33,3 +33,18 @@ def test_the_scan_does_not_parse_files_to_filter_them(spark):
     optimized = out.getvalue().split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
     filters = [line for line in optimized.splitlines() if "Filter" in line]
     assert filters and not any("parse_json" in line for line in filters)
+
+
+def _long_envelope(spark):
+    """A made-up France Travail envelope of over 128 MiB, with line breaks between its parts."""
+    pad = F.repeat(F.left("path", F.lit(1)), F.lit(1 << 20))
+    offer = F.concat(F.lit('{"id": "a", "typeContrat": "CDI", "description": "'), pad, F.lit('"},\n'))
+    facets = '{"filtresPossibles": [{"filtre": "typeContrat", "agregation": [{"valeurPossible": "CDI", "nbResultats": 7}]}],\n'
+    content = F.concat(F.lit(facets + '"resultats": ['), F.repeat(offer, F.lit(130)), F.lit('{"id": "b"}]}'))
+    return raw_df(spark, [raw_row("france_travail", "2026-03-02", {})]).coalesce(1).withColumn("content", content)
+
+
+def test_long_envelope_keeps_facets_and_keys(spark):
+    raw = _long_envelope(spark)
+    assert {r["key"] for r in R.envelope_keys(raw).collect()} == {"filtresPossibles", "resultats"}
+    assert [(r["filtre"], r["valeur_possible"], r["nb_resultats"]) for r in R.facets(raw).collect()] == [("typeContrat", "CDI", 7)]
