@@ -255,15 +255,16 @@ def scan_facets(spark: SparkSession, root: str) -> DataFrame:
 def landed_file_counts(raw: DataFrame) -> DataFrame:
     """Per (source, day): files, records (Adzuna elements; one per parsable FT envelope), unparsable files."""
     files = R.parse_files(raw)
+    unparsable = F.col("problem").eqNullSafe("unparsable")
     n_rec = (
-        F.when(F.col("doc").isNull(), F.lit(0))
-        .when(F.col("source") == R.ADZUNA, F.coalesce(F.size(R.adzuna_items(F.col("doc"))), F.lit(0)))
+        F.when(unparsable, F.lit(0))
+        .when(F.col("source") == R.ADZUNA, F.coalesce(F.size(R.adzuna_items(F.col("doc"), F.col("large"))), F.lit(0)))
         .otherwise(F.lit(1))
     )
     return files.groupBy("source", "snapshot_date").agg(
         F.count(F.lit(1)).alias("n_files"),
         F.sum(F.when(n_rec < 0, 0).otherwise(n_rec)).cast("bigint").alias("n_records"),
-        F.count_if(F.col("doc").isNull()).alias("n_unparsable"),
+        F.count_if(unparsable).alias("n_unparsable"),
     )
 
 
@@ -272,8 +273,14 @@ def land_raw_records(raw: DataFrame) -> DataFrame:
     adz = R.records(raw, R.ADZUNA).select("source", "snapshot_date", "path", "pos", F.to_json("rec").alias("value"))
     ft = (
         R.parse_files(raw.where(F.col("source") == R.FRANCE_TRAVAIL))
-        .where(F.col("doc").isNotNull())
-        .select("source", "snapshot_date", "path", F.lit(0).cast("int").alias("pos"), F.to_json("doc").alias("value"))
+        .where(~F.col("problem").eqNullSafe("unparsable"))
+        .select(
+            "source",
+            "snapshot_date",
+            "path",
+            F.lit(0).cast("int").alias("pos"),
+            F.when(F.col("doc").isNull(), F.col("large_text")).otherwise(F.to_json("doc")).alias("value"),
+        )
     )
     return adz.unionByName(ft)
 

@@ -53,7 +53,7 @@ def parse_files(raw: DataFrame) -> DataFrame:
     shape: ``unparsable``, ``not_array`` (Adzuna) or ``no_resultats`` (France
     Travail); NULL when the file is fine. ``large`` and the columns named after it
     hold what is read from a file too long for one VARIANT: its records, and a
-    France Travail envelope's facets and top-level keys.
+    France Travail envelope's facets, top-level keys and text on one line.
     """
     doc = F.try_parse_json(F.col("content"))
     content = F.col("content")
@@ -66,6 +66,8 @@ def parse_files(raw: DataFrame) -> DataFrame:
         large_list().alias("large"),
         _of_large(F.from_json(content, "struct<filtresPossibles: array<variant>>")["filtresPossibles"]).alias("large_facets"),
         _of_large(F.json_object_keys(content)).alias("large_keys"),
+        # JSON strings hold no bare line breaks, so these only stand between tokens.
+        _of_large(F.translate(content, "\r\n", "  ")).alias("large_text"),
     )
     problem = (
         F.when(F.col("large").isNotNull(), F.lit(None))

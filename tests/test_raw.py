@@ -5,6 +5,7 @@ from contextlib import redirect_stdout
 
 from pyspark.sql import functions as F
 
+from offerlake.plans import feeds
 from offerlake.sources import raw as R
 from tests.rows import ADZ_OK, FT_OK, raw_df, raw_row
 
@@ -44,6 +45,13 @@ def _long_envelope(spark):
     return raw_df(spark, [raw_row("france_travail", "2026-03-02", {})]).coalesce(1).withColumn("content", content)
 
 
+def test_long_envelope_is_landed_and_counted(spark, tmp_path):
+    counts = feeds.write_raw_snapshots(_long_envelope(spark), str(tmp_path / "landed")).collect()
+    assert [(r["n_files"], r["n_records"], r["n_unparsable"]) for r in counts] == [(1, 1, 0)]
+    landed = spark.read.text(str(tmp_path / "landed")).select(F.length("value").alias("n")).collect()
+    assert len(landed) == 1 and landed[0]["n"] > 128 << 20
+
+
 def test_long_envelope_keeps_facets_and_keys(spark):
     raw = _long_envelope(spark)
     assert {r["key"] for r in R.envelope_keys(raw).collect()} == {"filtresPossibles", "resultats"}
