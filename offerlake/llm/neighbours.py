@@ -1,8 +1,8 @@
 """Approximate nearest neighbours over balanced posting lists.
 
 Centroids come from halving a sample at its median along its widest direction until the parts are small,
-so lists start out even. A vector near the border of several lists is kept in each of them. Queries find
-their lists by walking a neighbour graph over the centroids, and search those whose centroid is not much
+so lists start out even. A vector near the border of several lists is kept in each of them, found by
+walking a neighbour graph over the centroids. Queries search every list whose centroid is not much
 farther than the nearest one. Distances to the members are exact.
 """
 
@@ -24,8 +24,8 @@ MOST_LISTS = 8192
 SAMPLE_VECTORS = 50_000
 #: A vector joins further lists whose centroid is at most this much farther than its nearest, ...
 BORDER, COPIES = 1.05, 4
-#: ... and a query searches lists up to this ratio, among the nearest found in the graph.
-SEARCH, LEAST_LISTS, BEAM = 1.25, 8, 256
+#: ... and a query searches all lists up to this ratio, however many there are.
+SEARCH, LEAST_LISTS = 1.25, 8
 #: Members of a list that one task holds; larger lists are dealt out by id.
 PART = 8192
 _DEGREE = 32
@@ -78,16 +78,22 @@ class Centroids:
         best = np.take_along_axis(best, np.argsort(known[every, best], axis=1, kind="stable"), axis=1)
         return best, known[every, best]
 
-    def lists(self, vectors: np.ndarray, ratio: float, least: int, beam: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (row, list) of the lists within ``ratio`` of the nearest centre's distance."""
-        ids, distances = self.nearest(vectors, beam)
+    def lists(self, vectors: np.ndarray, ratio: float, least: int, beam: int | None) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (row, list) of the lists within ``ratio`` of the nearest centre's distance, among the
+        ``beam`` nearest found in the graph, or among all."""
+        if beam is None:
+            distances = _distances(vectors, self.centres)
+            ids = np.argsort(distances, axis=1, kind="stable")
+            distances = np.take_along_axis(distances, ids, axis=1)
+        else:
+            ids, distances = self.nearest(vectors, beam)
         chosen = distances <= ratio * distances[:, :1]
         chosen[:, :least] = np.isfinite(distances[:, :least])
         rows, at = np.nonzero(chosen)
         return rows, ids[rows, at]
 
 
-def _assigned(rows: DataFrame, centroids: Broadcast[Centroids], ratio: float, least: int, beam: int) -> DataFrame:
+def _assigned(rows: DataFrame, centroids: Broadcast[Centroids], ratio: float, least: int, beam: int | None) -> DataFrame:
     def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i in range(0, len(batch), 512):
@@ -146,7 +152,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, key: str, vector:
     lists = int(np.clip(members.count() // LIST_SIZE, 1, MOST_LISTS))
     centroids = members.sparkSession.sparkContext.broadcast(Centroids(sample, lists))
     posted = _assigned(members, centroids, BORDER, 1, COPIES)
-    routed = _assigned(asked, centroids, SEARCH, LEAST_LISTS, BEAM)
+    routed = _assigned(asked, centroids, SEARCH, LEAST_LISTS, None)
     sizes = posted.groupBy("list").agg(F.ceil(F.count("id") / PART).cast("int").alias("parts"))
     posted = posted.join(F.broadcast(sizes), "list").select(
         "list", F.pmod(F.xxhash64("id"), "parts").cast("int").alias("part"), F.lit(False).alias("query"), "id", "vector"

@@ -43,3 +43,13 @@ def test_nearest_neighbours_are_found_in_order(spark):
         assert np.allclose([r[2] for r in rows], exact[query][order], atol=1e-12)
     assert {r["query_id"] for r in found} == set(range(0, len(vectors), 10))
     assert neighbours.nearest_neighbours(table.where("false"), table, "vec_id", "embedding").collect() == []
+
+
+def test_every_list_within_the_ratio_is_searched():
+    vectors = np.random.default_rng(4).normal(size=(5000, 48))
+    centroids = neighbours.Centroids(vectors, 600)
+    rows, lists = centroids.lists(vectors[:20], neighbours.SEARCH, neighbours.LEAST_LISTS, None)
+    far = np.linalg.norm(vectors[:20, None] - centroids.centres, axis=2)
+    within = far <= neighbours.SEARCH * far.min(axis=1, keepdims=True)
+    assert within.sum(axis=1).max() > 256
+    assert all(set(np.flatnonzero(within[i])) <= set(lists[rows == i]) for i in range(20))
