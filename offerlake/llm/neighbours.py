@@ -120,7 +120,10 @@ def _searcher(k: int):
                 asked = rows[rows["query"]]
                 if not len(asked) or not members:
                     continue
-                ids, members = [np.concatenate(ids)], [np.concatenate(members)]
+                ids, members = np.concatenate(ids), np.concatenate(members)
+                # Copies of a row share its lists and part; they must not take places among the k best.
+                copy = pd.DataFrame({"id": ids, "vector": [v.tobytes() for v in members + 0.0]}).duplicated().to_numpy()
+                ids, members = [ids[~copy]], [members[~copy]]
                 for i in range(0, len(asked), 256):
                     some = asked.iloc[i : i + 256]
                     query, vectors = some["id"].to_numpy(), matrix(some["vector"])

@@ -53,3 +53,10 @@ def test_every_list_within_the_ratio_is_searched():
     within = far <= neighbours.SEARCH * far.min(axis=1, keepdims=True)
     assert within.sum(axis=1).max() > 256
     assert all(set(np.flatnonzero(within[i])) <= set(lists[rows == i]) for i in range(20))
+
+
+def test_repeated_rows_take_no_places(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(12)]
+    table = _table(spark, rows + [rows[1]] * 9)
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 0"), "vec_id", "embedding", k=4).collect()
+    assert sorted((r["rank"], r["vec_id"]) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4)]
