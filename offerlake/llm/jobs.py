@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerlake.llm import bpe, language, mixing, near_text, near_vectors, neighbours, quality, repeats, sharding, token_counts
+from offerlake.llm import bpe, language, mixing, near_text, near_vectors, neighbours, pieces, quality, repeats, sharding, token_counts
 from offerlake.llm.tables import whole_texts
 from offerlake.sources.tables import read_table
 
@@ -126,6 +126,19 @@ def document_token_counts(spark: SparkSession, root: str, tokenizers: str | None
     return counted.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def piece_ids(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    model = token_counts.read_model(_vocabulary("piece_bpe_32k.model", tokenizers))
+    encoded = _documents(spark, root).select("doc_id", pieces.encode(F.col("text"), model).alias("ids"))
+    decoded = encoded.withColumn("decoded", pieces.decode(F.col("ids"), model))
+    return decoded.select(
+        "doc_id",
+        F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
 def source_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The mixture in which small sources are repeated up to twice, one row for each document taken."""
     documents = _documents(spark, root).withColumn("n_tokens", mixing.word_tokens(F.col("text")))
