@@ -138,3 +138,15 @@ def decode(ids: Column, ranks: bytes) -> Column:
         return pd.Series([_decoder(ranks).decode(x) for x in packed], dtype=object)
 
     return decoded(F.coalesce(ids, F.lit(b"")))
+
+
+def encode_checked(text: Column, ranks: bytes, pattern: str = SPLIT_PATTERN) -> Column:
+    """Struct of the packed ``ids`` of a string column and whether they are ``restored`` to the same bytes."""
+
+    @F.pandas_udf("ids binary, restored boolean")
+    def encoded(texts: pd.Series) -> pd.DataFrame:
+        ids = _encoder(ranks, pattern).encode(texts.tolist())
+        restored = [_decoder(ranks).decode(x) == t.encode() for x, t in zip(ids, texts, strict=True)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "restored": pd.Series(restored, dtype=bool)})
+
+    return encoded(F.coalesce(text, F.lit("")))

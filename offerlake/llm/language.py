@@ -114,6 +114,8 @@ class ContextTrees:
         return total
 
     def identify(self, texts: list[str | None]) -> pd.DataFrame:
+        if not self.languages:
+            return pd.DataFrame({"language": [UNDETERMINED] * len(texts), "probability": 0.0, "bits_per_byte": 8.0})
         raw = [(t or "").encode() for t in texts]
         bits = self.code_lengths(raw)
         best = bits.argmin(axis=1)
@@ -134,7 +136,7 @@ def learn(documents: DataFrame, text: str, language: str, key: str, size: int =
     """Context trees of each language from about ``size`` documents of each.
 
     Counting runs on the executors; the statistics brought together are bounded by the sample.
-    Rows without text or language teach nothing. Raises ValueError if nothing is left.
+    Rows without text or language teach nothing; if no others are left, every text is undetermined.
     """
     rows = documents.select(
         F.col(key).alias("key"), F.col(language).alias("language"), F.col(text).alias("text")
@@ -147,8 +149,6 @@ def learn(documents: DataFrame, text: str, language: str, key: str, size: int =
         .agg(F.sum("n").alias("n"))
         .toPandas()
     )
-    if counted.empty:
-        raise ValueError("no document has both a text and a language")
     codes, names = pd.factorize(counted["language"], sort=True)
     return ContextTrees(list(names), codes, counted["gram"].to_numpy(np.uint64), counted["n"].to_numpy())
 
@@ -157,11 +157,12 @@ def identify(text: Column, trees: Broadcast[ContextTrees]) -> Column:
     """Struct of ``language``, its ``probability`` among the learnt ones and ``bits_per_byte``.
 
     A text that is NULL or has no letter is undetermined, with probability 0. Equal codes go to the
-    language first in the alphabet.
+    language first in the alphabet. A filter on the result does not score the texts again.
     """
 
     @F.pandas_udf(RESULT)
     def identified(texts: pd.Series) -> pd.DataFrame:
         return trees.value.identify(texts.tolist())
 
-    return identified(text)
+    # The optimizer copies other functions into the filters on their results.
+    return identified.asNondeterministic()(text)

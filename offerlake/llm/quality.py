@@ -92,10 +92,13 @@ class Features:
 
 
 class FactorisationMachine:
-    def __init__(self, seed: int = 7):
+    """A new machine gives even odds; without a seed it has no interactions to start from."""
+
+    def __init__(self, seed: int | None = 7):
         self.bias = 0.0
         self.weights = np.zeros(_FEATURES, np.float32)
-        self.factors = np.random.default_rng(seed).normal(0, 0.02, (_FEATURES, FACTORS)).astype(np.float32)
+        spread = 0.02 if seed is not None else 0.0
+        self.factors = np.random.default_rng(seed).normal(0, spread, (_FEATURES, FACTORS)).astype(np.float32)
 
     def _raw(self, index, values, starts):
         part = self.factors[index] * values[:, None]
@@ -142,7 +145,7 @@ def learn(
 
     ``labels`` holds ``key`` and ``label``. The labels are sampled before they meet the texts. Documents
     weigh as the labels stand in the whole table, so scores are probabilities there. Rows without a label
-    teach nothing, and empty texts count as texts. Raises ValueError without labelled documents.
+    teach nothing, and empty texts count as texts. Without labelled documents every text gets even odds.
     """
     marks = labels.select(F.col(key).alias("key"), F.col(label).alias("label")).where("label in (0, 1)")
     shares = {r["label"]: r["count"] for r in marks.groupBy("label").count().collect()}
@@ -150,7 +153,7 @@ def learn(
     marks = broadcast_if_small(sample_per_group(marks, "key", "label", size))
     sample = texts.join(marks, "key").toPandas().sort_values(["key", "text"], ignore_index=True)
     if sample.empty:
-        raise ValueError("no labelled document")
+        return FactorisationMachine(seed=None)
     taken = sample["label"].value_counts()
     weights = sample["label"].map({k: n / taken.get(k, 1) for k, n in shares.items()}).to_numpy(float)
     wanted = sample["label"].to_numpy(float)

@@ -340,12 +340,22 @@ def _removed(block: Block, row: dict, buckets: int) -> np.ndarray:
     return (np.cumsum(change[:-1]) > 0) | np.repeat(block.copy & (block.lengths >= WINDOW), block.lengths)
 
 
-def _cut(buckets: int):
+def _whole_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """The removed bytes, and the other bytes of characters that these are part of."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    hit = np.zeros(character[-1] + 1 if len(data) else 1, bool)
+    hit[character[gone]] = True
+    return hit[character]
+
+
+def _cut(buckets: int, whole_characters: bool):
     """The documents with what is kept of their texts."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _blocks(batches):
             gone = _removed(block, row, buckets)
+            if whole_characters:
+                gone = _whole_characters(gone, block.data)
             edge = np.zeros(len(gone) + 1, bool)
             edge[block.ends] = edge[0] = True
             begins, stops = gone & edge[:-1], gone & edge[1:]
@@ -371,11 +381,11 @@ def _cut(buckets: int):
     return cut
 
 
-def remove_repeats(documents: DataFrame, key: str, text: str) -> DataFrame:
+def remove_repeats(documents: DataFrame, key: str, text: str, whole_characters: bool = False) -> DataFrame:
     """The documents without the bytes that an earlier document has in a stretch of 50.
 
     ``text`` gives way to ``n_bytes`` (its UTF-8 length), ``kept`` (binary; a cut may fall inside a
-    character) and ``removed`` (maximal runs of removed bytes as ``start`` and ``end``); input columns of
+    character, unless ``whole_characters`` go) and ``removed`` (maximal runs of removed bytes as ``start`` and ``end``); input columns of
     these names are replaced. Matches never cross documents and are judged on the whole input. Keys are
     integers; a NULL key counts as the greatest, and documents with equal keys do not shorten each other.
     A NULL text is empty.
@@ -419,4 +429,4 @@ def remove_repeats(documents: DataFrame, key: str, text: str) -> DataFrame:
     schema = T.StructType([f for f in documents.schema if f.name != text])
     schema = schema.add("n_bytes", T.LongType()).add("kept", T.BinaryType()).add("removed", removed)
     told = blocks.drop("digests").join(known, "block", "left").join(answers, "block", "left")
-    return told.mapInArrow(_cut(fragment_buckets), schema)
+    return told.mapInArrow(_cut(fragment_buckets, whole_characters), schema)
