@@ -1,7 +1,8 @@
 """From raw documents to token ids for training, in five stages.
 
 Each stage takes (spark, documents, root) and returns the documents it keeps, with their columns; the last
-one returns token ids. ``run`` writes every stage's result to the shared folder before the next begins, so
+one returns token ids. Documents may have further columns of any names; these stay as they are. An empty table
+gives an empty one. ``run`` writes every stage's result to the shared folder before the next begins, so
 a stage reads its input from files and a lost executor repeats nothing before it.
 """
 
@@ -42,35 +43,45 @@ def drop_near_duplicates(spark: SparkSession, documents: DataFrame, root: str) -
     return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_hash"]).select(documents.columns)
 
 
+def _set_aside(documents: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and all others in one, out of the way of the columns that it adds."""
+    others = [F.col(f"`{name}`") for name in documents.columns if name not in used]
+    return documents.select(*used, F.struct(F.lit(True), *others).alias("_others"))
+
+
+def _brought_back(rows: DataFrame, documents: DataFrame, *used: str) -> DataFrame:
+    """Rows of a stage with the columns of its documents: those used, and all others as they were."""
+    return rows.select(
+        *[F.col(f"`{name}`" if name in used else f"_others.`{name}`").alias(name) for name in documents.columns]
+    )
+
+
 def remove_repeated_passages(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Cut passages that an earlier document has. Characters that a cut runs through go as a whole, and
     documents of which nothing is left go too."""
     whole_texts(spark)
-    cut = repeats.remove_repeats(documents, "doc_id", "text")
-    text = F.col("kept").cast("string")
-    whole = F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit(""))
-    left = cut.withColumn("text", F.when(F.size("removed") > 0, whole).otherwise(text))
-    return left.where("text <> ''").withColumn("n_chars", F.length("text").cast("bigint")).select(documents.columns)
+    cut = repeats.remove_repeats(_set_aside(documents, "doc_id", "text"), "doc_id", "text", whole_characters=True)
+    left = cut.withColumn("text", F.col("kept").cast("string")).where("text <> ''")
+    return _brought_back(
+        left.withColumn("n_chars", F.length("text").cast("bigint")), documents, "doc_id", "text", "n_chars"
+    )
 
 
 def mix_sources(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Weigh sources more evenly by repeating documents of small ones, and put the mixture in order."""
-    mixed = mixing.mix(documents, "source", "doc_id", mixing.word_tokens(F.col("text")), MAX_REPEATS)
-    return mixed.repartitionByRange("position").sortWithinPartitions("position").select(documents.columns)
+    rows = _set_aside(documents, "doc_id", "source", "text")
+    mixed = mixing.mix(rows, "source", "doc_id", mixing.word_tokens(F.col("text")), MAX_REPEATS)
+    ordered = mixed.repartitionByRange("position").sortWithinPartitions("position")
+    return _brought_back(ordered, documents, "doc_id", "source", "text")
 
 
 def encode_tokens(spark: SparkSession, documents: DataFrame, root: str) -> DataFrame:
     """Token ids of every text, and whether they decode to the same bytes."""
     whole_texts(spark)
     ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
-    encoded = documents.withColumn("ids", bpe.encode(F.col("text"), ranks))
-    return encoded.select(
-        "doc_id",
-        "source",
-        "ids",
-        F.floor(F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
-        (bpe.decode(F.col("ids"), ranks) == F.coalesce("text", F.lit("")).cast("binary")).alias("restored"),
-    )
+    encoded = documents.select("doc_id", "source", bpe.encode_checked(F.col("text"), ranks).alias("encoded"))
+    n_tokens = F.floor(F.octet_length("encoded.ids") / 4).cast("bigint")
+    return encoded.select("doc_id", "source", "encoded.ids", n_tokens.alias("n_tokens"), "encoded.restored")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
