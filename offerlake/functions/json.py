@@ -13,6 +13,20 @@ from pyspark.sql import functions as F
 KINDS = ("array", "boolean", "null", "number", "object", "string")
 
 
+# Stands behind a text while it is parsed, and is only found if the text is one whole JSON value.
+END_MARK = "end of the document"
+
+
+def whole_document(content: Column) -> Column:
+    """The text as a VARIANT, NULL unless it is exactly one JSON document.
+
+    A parser alone stops behind the first value and accepts whatever follows.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), content, F.lit(f',"{END_MARK}"]')))
+    ended = F.try_variant_get(pair, "$[1]", "string").eqNullSafe(F.lit(END_MARK))
+    return F.when(ended & F.try_variant_get(pair, "$[2]", "variant").isNull(), F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def vpath(*parts: str | int) -> str:
     """Build a variant JSON path such as ``$.location.area`` or ``$[0]``."""
     out = "$"

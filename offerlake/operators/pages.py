@@ -19,14 +19,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerlake.functions.json import array_items, field, id_text, is_kind
+from offerlake.functions.json import array_items, field, id_text, is_kind, whole_document
 
 MAX_PAGES = 5
 
 
 def page_flags(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
     """Each landed page with ``kept``, ``n_offers``, ``count_reached`` and its parsed ``doc``."""
-    doc = F.try_parse_json(F.col("body"))
+    doc = whole_document(F.col("body"))
     parsed = pages.select("request_id", "search_date", "page", "status", doc.alias("doc"))
     results = F.coalesce(array_items(field(F.col("doc"), "results")), F.array().cast("array<variant>"))
     ok = (F.col("status") == 200) & F.col("doc").isNotNull()

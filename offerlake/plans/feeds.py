@@ -15,10 +15,12 @@ from offerlake.functions.labels import parse_iso_utc
 from offerlake.operators.normalize import NORMALIZED_COLUMNS, normalize_files
 from offerlake.operators.profile import explore_records
 from offerlake.sources import raw as R
+from offerlake.sources.landing import read_landing
 from offerlake.sources.sinks import read_normalized_csv, write_day_partitioned, write_json_lines, write_normalized_csv
 from offerlake.sources.tables import read_table
 
 OUTPUT_COLUMNS = NORMALIZED_COLUMNS + ["snapshot_date"]
+REPORT_SCHEMA = "path string, source string, snapshot_date date, problem string, n_offers bigint"
 
 
 def _raw(spark: SparkSession, root: str) -> DataFrame:
@@ -70,6 +72,25 @@ def run_daily_batch(raw: DataFrame, out: str, compat: bool = False) -> DataFrame
     return R.corrupt_files(raw)
 
 
+def normalize_landing(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """The daily batch over a landing folder: the normalized CSV of every day, and a report on every file.
+
+    Under ``out``, ``normalized`` holds a folder for each day and ``report`` one for each day's files; a rerun
+    replaces both for the days that it finds files of. Returns the report: path, source, snapshot_date, problem
+    (NULL if the file is fine) and n_offers.
+    """
+    raw = read_landing(spark, folder)
+    write_normalized_csv(normalize_files(raw).select(*OUTPUT_COLUMNS), f"{out}/normalized", covered=raw)
+    write_day_partitioned(R.file_report(raw), f"{out}/report", "parquet", "snapshot_date")
+    return read_report(spark, out)
+
+
+def read_report(spark: SparkSession, out: str) -> DataFrame:
+    """The saved report of ``normalize_landing``."""
+    report = spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report")
+    return report.select("path", "source", "snapshot_date", "problem", "n_offers")
+
+
 def normalized_csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Write the normalized CSV into a fresh shared folder and read it back typed."""
     from offerlake.session import work_dir

@@ -19,7 +19,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.json import array_items, field, is_kind, json_kind, object_entries
+from offerlake.functions.json import (
+    END_MARK,
+    array_items,
+    field,
+    is_kind,
+    is_object,
+    json_kind,
+    object_entries,
+    whole_document,
+)
 
 ADZUNA = "adzuna"
 FRANCE_TRAVAIL = "france_travail"
@@ -27,15 +36,30 @@ SOURCES = (ADZUNA, FRANCE_TRAVAIL)
 LARGE_BYTES = 32 << 20
 
 
+def _whole_list(content: Column, kind: str, *path: str) -> Column:
+    """An array read element by element from a text that is exactly one JSON document, NULL for any other."""
+    marked = F.concat(F.lit('{"doc":'), content, F.lit(f',"end":"{END_MARK}"}}'))
+    parsed = F.from_json(marked, f"doc {kind}, end string", {"allowNonNumericNumbers": "false"})
+    items = parsed["doc"]
+    for name in path:
+        items = items[name]
+    single = F.json_object_keys(marked) == F.array(F.lit("doc"), F.lit("end"))
+    return F.when(single & (parsed["end"] == END_MARK), items)
+
+
 def large_list() -> Column:
     """The record list of a file over ``LARGE_BYTES``, NULL for any other.
 
-    A VARIANT holds at most 128 MiB. The list of a longer file is read element by
-    element instead, so only a single record is bound by that limit.
+    A VARIANT holds at most 128 MiB. The list of a longer file is read element by element instead, so only a
+    single record is bound by that limit. What makes a shorter file unparsable does so here too.
     """
     content = F.col("content")
-    array = F.when(content.rlike(r"\]\s*$"), F.from_json(content, "array<variant>"))
-    envelope = F.when(content.rlike(r"\}\s*$"), F.from_json(content, "struct<resultats: array<variant>>")["resultats"])
+    array = _whole_list(content, "array<variant>")
+    keys = F.json_object_keys(content)
+    envelope = F.when(
+        F.size(keys) == F.size(F.array_distinct(keys)),
+        _whole_list(content, "struct<resultats: array<variant>>", "resultats"),
+    )
     items = F.when(F.col("source") == ADZUNA, array).when(F.col("source") == FRANCE_TRAVAIL, envelope)
     return F.when(F.octet_length(content) > LARGE_BYTES, items)
 
@@ -48,14 +72,14 @@ def _of_large(value: Column) -> Column:
 def parse_files(raw: DataFrame) -> DataFrame:
     """Parse each file's content once; ``doc`` is NULL when it is not one JSON document.
 
-    ``try_parse_json`` rejects truncated text, trailing text, duplicate keys and
-    ``NaN``. ``problem`` names why a file cannot be read as its source's snapshot
+    Truncated text, trailing text, duplicate keys and ``NaN`` make a file
+    unparsable, whatever its size. ``problem`` names why a file cannot be read as its source's snapshot
     shape: ``unparsable``, ``not_array`` (Adzuna) or ``no_resultats`` (France
     Travail); NULL when the file is fine. ``large`` and the columns named after it
     hold what is read from a file too long for one VARIANT: its records, and a
     France Travail envelope's facets, top-level keys and text on one line.
     """
-    doc = F.try_parse_json(F.col("content"))
+    doc = whole_document(F.col("content"))
     content = F.col("content")
     parsed = raw.select(
         "path",
@@ -102,6 +126,13 @@ def ft_items(doc: Column) -> Column:
     return F.when(is_kind(doc, "object"), array_items(field(doc, "resultats")))
 
 
+def record_list() -> Column:
+    """The records of a parsed file of either source; NULL without a record list."""
+    return F.when(F.col("source") == ADZUNA, adzuna_items(F.col("doc"), F.col("large"))).when(
+        F.col("source") == FRANCE_TRAVAIL, F.coalesce(ft_items(F.col("doc")), F.col("large"))
+    )
+
+
 def records(raw: DataFrame, source: str | None = None) -> DataFrame:
     """One row per record of the landed files of one source (or both).
 
@@ -113,13 +144,9 @@ def records(raw: DataFrame, source: str | None = None) -> DataFrame:
         raise ValueError(f"unknown source {source!r}; expected one of {SOURCES}")
     files = raw if source is None else raw.where(F.col("source") == source)
     parsed = parse_files(files)
-    items = (
-        F.when(F.col("source") == ADZUNA, adzuna_items(F.col("doc"), F.col("large")))
-        .when(F.col("source") == FRANCE_TRAVAIL, F.coalesce(ft_items(F.col("doc")), F.col("large")))
-    )
     # Build the record list in a projection (code-generated) before the generator. The outer generator
     # with a test of pos keeps the optimizer from testing a second copy of the list in the scan.
-    listed = parsed.select("source", "path", "snapshot_date", "landed_at", items.alias("items"))
+    listed = parsed.select("source", "path", "snapshot_date", "landed_at", record_list().alias("items"))
     return listed.select(
         "source", "path", "snapshot_date", "landed_at", F.posexplode_outer("items").alias("pos", "rec")
     ).where(F.col("pos").isNotNull())
@@ -177,3 +204,15 @@ def facets(raw: DataFrame) -> DataFrame:
         F.try_variant_get("agg", "$.valeurPossible", "string").alias("valeur_possible"),
         F.try_variant_get("agg", "$.nbResultats", "bigint").alias("nb_resultats"),
     )
+
+
+def file_report(raw: DataFrame) -> DataFrame:
+    """One row per file: path, source, snapshot_date, problem, and n_offers, its records that are JSON objects."""
+    offers = F.filter(record_list(), is_object)
+    return parse_files(raw).select(
+        "path",
+        "source",
+        "snapshot_date",
+        "problem",
+        F.coalesce(F.when(F.col("problem").isNull(), F.size(offers)), F.lit(0)).cast("bigint").alias("n_offers"),
+    )

@@ -3,6 +3,7 @@
 import io
 from contextlib import redirect_stdout
 
+import pytest
 from pyspark.sql import functions as F
 
 from offerlake.plans import feeds
@@ -56,3 +57,16 @@ def test_long_envelope_keeps_facets_and_keys(spark):
     raw = _long_envelope(spark)
     assert {r["key"] for r in R.envelope_keys(raw).collect()} == {"filtresPossibles", "resultats"}
     assert [(r["filtre"], r["valeur_possible"], r["nb_resultats"]) for r in R.facets(raw).collect()] == [("typeContrat", "CDI", 7)]
+
+
+@pytest.mark.parametrize("large_bytes", [R.LARGE_BYTES, 0])
+def test_only_one_whole_document_counts_whatever_its_size(spark, monkeypatch, large_bytes):
+    monkeypatch.setattr(R, "LARGE_BYTES", large_bytes)
+    # Deliberately broken texts, made up for the test.
+    adzuna = ['[{"id": 1}]', ' [{"id": 1}]\n', '[{"id": 1}] x', '[{"id": 1}]]', '[{"id": 1}],[2]', '[{"id": NaN}]', '[{"id": 1, "id": 2}]', "", "[1"]
+    ft = ['{"resultats": [{"id": 1}]}', '{"resultats": [{"id": 1}]} x', '{"resultats": [], "resultats": []}', '{"resultats": [NaN]}']
+    rows = [raw_row("adzuna", "2026-03-02", t, search=i) for i, t in enumerate(adzuna)]
+    rows += [raw_row("france_travail", "2026-03-02", t, search=i) for i, t in enumerate(ft)]
+    report = {(r["source"], r["path"].split("=")[1].split("/")[0]): (r["problem"], r["n_offers"]) for r in R.file_report(raw_df(spark, rows)).collect()}
+    fine = {("adzuna", "0"), ("adzuna", "1"), ("france_travail", "0")}
+    assert report == {key: (None, 1) if key in fine else ("unparsable", 0) for key in report}
