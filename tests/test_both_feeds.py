@@ -1,5 +1,7 @@
 """Jobs over both providers' current offers. All offers are made up for the tests."""
 
+import random
+
 from offerlake.operators import occupations
 from offerlake.plans import both_feeds as B
 from tests.rows import raw_df, raw_row
@@ -87,9 +89,16 @@ def test_occupations_are_told_from_words(spark):
     assert (told["n_offers"], told["accuracy"], told["accuracy_of_usual_code"]) == (15, 1.0, 0.6)
 
 
-def test_occupations_beat_the_most_frequent_code_on_held_out_offers(spark, sf001):
-    known = spark.read.parquet(f"{sf001}/ft_offers.parquet").where("romeCode is not null").selectExpr(
-        "id", "intitule title", "description", "romeCode code", "pmod(crc32(cast(id as binary)), 5) = 0 held_out"
-    )
-    told = occupations.accuracy(known.where("held_out"), occupations.learn(known.where("not held_out"))).first()
-    assert told["n_offers"] > 50 and told["accuracy"] > 2 * told["accuracy_of_usual_code"]
+def test_occupations_beat_the_most_frequent_code_on_held_out_offers(spark):
+    rng = random.Random(1)
+    words = {code: [f"{code}mot{i}" for i in range(12)] for code in ("G18", "M18", "J11", "K22")}
+    common = [f"mot{i}" for i in range(30)]
+    rows = []
+    for i in range(400):
+        code = rng.choice(list(words))
+        # Every third word of the description comes from another occupation.
+        text = rng.choices(words[code], k=4) + rng.choices(words[rng.choice(list(words))], k=2) + rng.choices(common, k=10)
+        rows.append((str(i), rng.choice(common), " ".join(text), code))
+    known = spark.createDataFrame(rows, "id string, title string, description string, code string")
+    told = occupations.accuracy(known.where("id % 5 = 0"), occupations.learn(known.where("id % 5 > 0"))).first()
+    assert told["n_offers"] == 80 and told["accuracy"] > 0.85 > 2 * told["accuracy_of_usual_code"]
