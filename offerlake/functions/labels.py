@@ -8,7 +8,6 @@ and contract months in ``CDD - 6 Mois``. These helpers extract them with
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -124,13 +123,13 @@ def contract_months(label: Column) -> Column:
     return (F.regexp_extract(label, r" - (\d+) Mois$", 1)).try_cast("int")
 
 
-def haversine_km(lat: Column, lon: Column, lat0: float, lon0: float) -> Column:
-    """Great-circle distance in km from a fixed centre (Earth radius 6371 km)."""
+def haversine_km(lat: Column, lon: Column, lat0: float | Column, lon0: float | Column) -> Column:
+    """Great-circle distance in km from a centre, fixed or given by columns (Earth radius 6371 km)."""
     p1 = F.radians(lat)
-    p0 = math.radians(lat0)
+    p0 = F.radians(F.lit(lat0))
     dphi = F.radians(lat - F.lit(lat0))
     dlam = F.radians(lon - F.lit(lon0))
-    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * math.cos(p0) * F.pow(F.sin(dlam / 2), 2)
+    a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p0) * F.pow(F.sin(dlam / 2), 2)
     # least() skips NULLs, so a missing coordinate must be kept NULL explicitly.
     d = F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
     return F.when(lat.isNotNull() & lon.isNotNull(), d)

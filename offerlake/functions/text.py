@@ -67,6 +67,11 @@ def strip_ws(c: Column) -> Column:
     return F.regexp_replace(c, _STRIP_RE, "")
 
 
+def text_words(text: Column) -> Column:
+    """The words of a text in order: unbroken letters and digits, without case and accents. NULL has none."""
+    return F.regexp_extract_all(fold(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+
+
 def split_terms(words: str) -> list[str]:
     """Comma-separated search terms, each trimmed; empty terms are ignored."""
     return [t.strip() for t in words.split(",") if t.strip()]

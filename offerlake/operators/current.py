@@ -33,6 +33,14 @@ def current_offers(offers: DataFrame) -> DataFrame:
     return offers.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 
+def current_places(offers: DataFrame) -> DataFrame:
+    """id, commune, latitude and longitude of every current offer; among equal versions the greatest place counts."""
+    version = ("snapshot_date", "dateActualisation", "description")
+    place = ("commune", "latitude", "longitude")
+    latest = F.max(F.struct(*version, *[f"lieuTravail.{name}" for name in place])).alias("_latest")
+    return offers.groupBy("id").agg(latest).select("id", *[f"_latest.{name}" for name in place])
+
+
 SUMMARY_COLUMNS = ["id", "first_snapshot_date", "last_snapshot_date", "dateActualisation", "n_rows"]
 
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerlake.functions.text import fold
+from offerlake.functions.text import text_words
 from offerlake.session import work_dir
 from offerlake.sources.tables import saved
 
@@ -35,8 +35,7 @@ def words_of(title: Column, description: Column) -> Column:
     """Distinct words, letters and digits without case and accents; those of the title count again as title words."""
 
     def words(text: Column, mark: str) -> Column:
-        found = F.regexp_extract_all(fold(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
-        return F.transform(F.array_distinct(found), lambda w: F.concat(F.lit(mark), w))
+        return F.transform(F.array_distinct(text_words(text)), lambda w: F.concat(F.lit(mark), w))
 
     return F.concat(words(title, "title:"), words(description, ""))
 

@@ -8,9 +8,10 @@ from pyspark.sql import types as T
 
 from offerlake.functions.labels import annual_salary, url_ok
 from offerlake.functions.text import strip_ws, term_occurrences
+from offerlake.operators import nearby
 from offerlake.operators import search as S
 from offerlake.operators.combined_search import CodeTables, answer_searches
-from offerlake.operators.current import current_offers, current_summary
+from offerlake.operators.current import current_offers, current_places, current_summary
 from offerlake.operators.history import HISTORY_COLUMNS, offer_history
 from offerlake.operators.joins import broadcast_if_small
 from offerlake.session import work_dir
@@ -452,4 +453,6 @@ def estimate_missing_salaries(spark: SparkSession, root: str) -> DataFrame:
     return predict_salaries(missing, model).select("id", "romeCode", "qualificationCode", "predicted_annual", "basis")
 
 
-
+def offers_around_communes(spark: SparkSession, root: str, km: float = 30.0) -> DataFrame:
+    """Current offers in every commune and within ``km`` of its centre."""
+    return nearby.offers_around_communes(current_places(_offers(spark, root)), km)
