@@ -6,7 +6,9 @@ are found first. Documents are packed into blocks. In each stretch, the piece of
 least hash is its anchor; equal stretches have equal anchors, and only anchors known from several
 documents matter. Neighbouring stretches with one anchor form a fragment. Equal fragments of a block count
 once, and the fragments of an anchor meet in one task, where a suffix array finds their equal stretches
-and each one's first document. The answers go back to the blocks, which cut their texts.
+and each one's first document. An anchor inside a passage that very many documents have would gather a
+fragment from each of them; the single stretches of such a crowded anchor are dealt out by their digests
+instead. The answers go back to the blocks, which cut their texts.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ GRAM = 16
 BLOCK_BYTES = 2 << 20
 #: Blocks whose anchors, or candidate fragments, meet in one task on average.
 ANCHOR_BLOCKS, FRAGMENT_BLOCKS = 8, 1
+#: An anchor with more fragments than this is crowded. Blocks report their number from ``REPORTED`` on.
+CROWD, REPORTED = 1 << 11, 4
 _CHUNK = 1 << 19
 _LONGEST = 64
 _NO_KEY = np.iinfo(np.int64).max
@@ -159,23 +163,59 @@ class Block:
         content = (prefix[start + size + WINDOW - 1] - prefix[start]) * inverse[start] ^ size.astype(np.uint64)
         return start + low, size, least[start], content, document[start]
 
-    def anchors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct anchors, and whether each stands in several documents of the block."""
+    def anchors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Distinct anchors, whether each stands in several documents of the block, and its number of fragments."""
         order = np.argsort(self.anchor, kind="stable")
         anchor, document = self.anchor[order], self.document[order]
         first = np.flatnonzero(np.append(True, anchor[1:] != anchor[:-1])[: len(anchor)])
         last = np.append(first[1:], len(anchor)) - 1
         # The sort keeps the order of documents.
-        return anchor[first], document[first] != document[last] if len(first) else np.zeros(0, bool)
+        return anchor[first], document[first] != document[last] if len(first) else np.zeros(0, bool), last - first + 1
 
     def candidates(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Fragments with a shared anchor, the first equal one of each, and those firsts in order."""
-        anchors, several = self.anchors()
+        anchors, several, _ = self.anchors()
         shared = np.union1d(shared, anchors[several])
         place = np.minimum(np.searchsorted(shared, self.anchor), max(len(shared) - 1, 0))
         chosen = np.flatnonzero(shared[place] == self.anchor) if len(shared) else np.zeros(0, int)
         return chosen, *_equal_stretches(self.data, self.content[chosen], self.start[chosen], self.windows[chosen] + WINDOW - 1)
 
+    def stretches(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Digests of the distinct stretches in fragments, the least key of each, and the number of every stretch."""
+        windows = self.windows[fragments]
+        nth = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
+        digests = _digests(self.data, np.repeat(self.start[fragments], windows) + nth)
+        of, first = _equal_digests(digests)
+        least = np.full(len(first), _NO_KEY)
+        np.minimum.at(least, of, np.repeat(self.keys[self.document[fragments]], windows))
+        return digests[first], least, of
+
+
+def _digests(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """128 bits for the stretch of ``WINDOW`` bytes at each place."""
+    out = np.zeros((len(at), 2), np.uint64)
+    for i in range(0, len(at), 1 << 15):
+        some = at[i : i + (1 << 15)]
+        padded = np.zeros((len(some), -(-WINDOW // 8) * 8), np.uint8)
+        padded[:, :WINDOW] = np.lib.stride_tricks.sliding_window_view(data, WINDOW)[some]
+        for half, factor in enumerate((0xBF58476D1CE4E5B9, 0x94D049BB133111EB)):
+            mixed = np.full(len(some), factor, np.uint64)
+            for word in padded.view(np.uint64).T:
+                mixed = (mixed ^ word) * np.uint64(factor)
+                mixed ^= mixed >> np.uint64(32)
+            out[i : i + (1 << 15), half] = mixed
+    return out
+
+
+def _equal_digests(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each digest the number of its class, and one member of each class."""
+    order = np.lexsort(digests.T)
+    new = np.ones(len(order), bool)
+    new[1:] = (digests[order[1:]] != digests[order[:-1]]).any(axis=1)
+    of = np.empty(len(order), np.int64)
+    of[order] = np.cumsum(new) - 1
+    return of, order[new]
+
 
 def _equal_stretches(data, content, start, length) -> tuple[np.ndarray, np.ndarray]:
     """For each stretch the number of its class, and each class's first stretch.
@@ -216,34 +256,60 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
             yield row, Block(row)
 
 
+_ANCHOR_SCHEMA = "bucket bigint, block bigint, anchors binary, often binary"
+
+
 def _send_anchors(buckets: int):
-    schema = _rows("bucket bigint, block bigint, anchors binary")
+    schema = _rows(_ANCHOR_SCHEMA)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, block in _blocks(batches):
-            anchors, _ = block.anchors()
+            anchors, _, count = block.anchors()
             order, parts = _by_bucket(anchors, buckets)
-            sent = anchors[order]
-            if parts:
-                yield schema([{"bucket": b, "block": block.number, "anchors": sent[i:j].tobytes()} for b, i, j in parts])
+            sent, count = anchors[order], count[order]
+            rows = []
+            for bucket, i, j in parts:
+                often = np.flatnonzero(count[i:j] >= REPORTED)
+                reported = np.stack([often, count[i:j][often]]).astype("<i4")
+                rows.append({"bucket": bucket, "block": block.number, "anchors": sent[i:j].tobytes(), "often": reported.tobytes()})
+            if rows:
+                yield schema(rows)
 
     return send
 
 
 def _match_anchors(group: pa.Table) -> pa.Table:
-    """Of each block, the anchors that other blocks have too."""
+    """Of each block, the anchors that other blocks have too, and which of these are crowded."""
     own = [np.frombuffer(x, np.uint64) for x in group.column("anchors").to_pylist()]
     every = np.sort(np.concatenate(own))
     shared = np.unique(every[1:][every[1:] == every[:-1]])
-    found = [x[np.isin(x, shared, assume_unique=True)].tobytes() for x in own]
-    return pa.table({"block": group.column("block"), "shared": found})
+    often = [np.frombuffer(x, "<i4").reshape(2, -1) for x in group.column("often").to_pylist()]
+    reported, of = np.unique(np.concatenate([x[o[0]] for x, o in zip(own, often, strict=True)]), return_inverse=True)
+    count = np.bincount(of, np.concatenate([o[1] for o in often]), len(reported))
+    count += np.searchsorted(every, reported, "right") - np.searchsorted(every, reported)
+    crowded = np.union1d(reported[count > CROWD], every[CROWD:][every[CROWD:] == every[:-CROWD]])
+    found = [x[np.isin(x, shared, assume_unique=True)] for x in own]
+    return pa.table(
+        {
+            "block": group.column("block"),
+            "shared": [x.tobytes() for x in found],
+            "crowded": [x[np.isin(x, crowded, assume_unique=True)].tobytes() for x in found],
+        }
+    )
+
+
+_FRAGMENT_SCHEMA = "bucket bigint, block bigint, anchors binary, keys binary, windows binary, text binary, digests binary, least binary"
+_ANSWER_SCHEMA = "block bigint, answer struct<bucket: bigint, masks: binary, earlier: binary>"
 
 
-_FRAGMENT_SCHEMA = "bucket bigint, block bigint, anchors binary, keys binary, windows binary, text binary"
+def _anchors(row: dict, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(row[name] or []), np.uint64)
 
 
-def _shared(row: dict) -> np.ndarray:
-    return np.frombuffer(b"".join(row["shared"] or []), np.uint64)
+def _sent(block: Block, row: dict, chosen: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``first`` of the fragments sent whole, and of those with crowded anchors."""
+    crowded = np.isin(block.anchor[chosen[first]], _anchors(row, "crowded"))
+    return np.flatnonzero(~crowded), np.flatnonzero(crowded)
 
 
 def _send_fragments(buckets: int):
@@ -251,13 +317,20 @@ def _send_fragments(buckets: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _blocks(batches):
-            chosen, _, first = block.candidates(_shared(row))
-            sent = chosen[first]
+            chosen, _, first = block.candidates(_anchors(row, "shared"))
+            whole, crowded = _sent(block, row, chosen, first)
+            sent = chosen[first[whole]]
             order, parts = _by_bucket(block.anchor[sent], buckets)
             sent = sent[order]
+            digests, least, _ = block.stretches(chosen[first[crowded]])
+            order, single = _by_bucket(digests[:, 0], buckets)
+            digests, least = digests[order], least[order]
+            parts, single = ({bucket: (i, j) for bucket, i, j in x} for x in (parts, single))
             rows = []
-            for bucket, i, j in parts:
+            for bucket in sorted(parts.keys() | single.keys()):
+                i, j = parts.get(bucket, (0, 0))
                 some = sent[i:j]
+                i, j = single.get(bucket, (0, 0))
                 length = block.windows[some] + WINDOW - 1
                 place = np.arange(length.sum()) + np.repeat(block.start[some] - np.cumsum(length) + length, length)
                 rows.append(
@@ -268,6 +341,8 @@ def _send_fragments(buckets: int):
                         "keys": _packed(block.keys[block.document[some]]),
                         "windows": block.windows[some].astype(np.uint8).tobytes(),
                         "text": _packed(block.data[place]),
+                        "digests": digests[i:j].tobytes(),
+                        "least": _packed(least[i:j]),
                     }
                 )
             if rows:
@@ -276,12 +351,40 @@ def _send_fragments(buckets: int):
     return send
 
 
+def _as_masks(late: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """The flags of each fragment's stretches as the bits of one number."""
+    begin = np.cumsum(windows) - windows
+    nth = np.arange(len(late)) - np.repeat(begin, windows)
+    return np.bitwise_or.reduceat(np.where(late, np.uint64(1) << nth.astype(np.uint64), np.uint64(0)), begin)
+
+
 def _match_fragments(group: pa.Table) -> pa.Table:
-    """For every fragment, a bit for each of its stretches that an earlier document has."""
+    """For every fragment, a bit for each of its stretches that an earlier document has; and for every single
+    stretch, whether a document before the block's first one has it."""
     rows = group.to_pylist()
+    answers = [
+        {"bucket": row["bucket"], "masks": masks, "earlier": earlier}
+        for row, masks, earlier in zip(rows, _match_whole(rows), _match_single(rows), strict=True)
+    ]
+    kind = pa.struct([("bucket", pa.int64()), ("masks", pa.binary()), ("earlier", pa.binary())])
+    return pa.table({"block": group.column("block"), "answer": pa.array(answers, kind)})
+
+
+def _match_single(rows: list[dict]) -> list[bytes]:
+    digests = [np.frombuffer(r["digests"], np.uint64).reshape(-1, 2) for r in rows]
+    keys = np.concatenate([_unpacked(r["least"], "<i8") for r in rows])
+    of, first = _equal_digests(np.concatenate(digests))
+    least = np.full(len(first), _NO_KEY)
+    np.minimum.at(least, of, keys)
+    return [x.tobytes() for x in np.split(least[of] < keys, np.cumsum([len(d) for d in digests])[:-1])]
+
+
+def _match_whole(rows: list[dict]) -> list[bytes]:
     keys = np.concatenate([_unpacked(r["keys"], "<i8") for r in rows])
     anchor = np.concatenate([np.frombuffer(r["anchors"], np.uint64) for r in rows])
     windows = np.concatenate([np.frombuffer(r["windows"], np.uint8) for r in rows]).astype(np.int64)
+    if not len(windows):
+        return [b""] * len(rows)
     data = np.concatenate([_unpacked(r["text"]) for r in rows])
     length = windows + WINDOW - 1
     texts = Texts(data, length)
@@ -305,22 +408,28 @@ def _match_fragments(group: pa.Table) -> pa.Table:
 
     nth = np.arange(windows.sum()) - np.repeat(np.cumsum(windows) - windows, windows)
     late = earliest[np.repeat(begin[of], windows) + nth] < np.repeat(keys, windows)
-    bits = np.where(late, np.uint64(1) << nth.astype(np.uint64), np.uint64(0))
-    masks = np.bitwise_or.reduceat(bits, np.cumsum(windows) - windows)
+    masks = _as_masks(late, windows)
     ends = np.cumsum([len(r["windows"]) for r in rows]).tolist()
-    parts = [masks[i:j].tobytes() for i, j in zip([0, *ends[:-1]], ends, strict=True)]
-    return pa.table({"block": group.column("block"), "answer": [{"bucket": r["bucket"], "masks": m} for r, m in zip(rows, parts, strict=True)]},
-                    schema=pa.schema([("block", pa.int64()), ("answer", pa.struct([("bucket", pa.int64()), ("masks", pa.binary())]))]))
+    return [masks[i:j].tobytes() for i, j in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 def _removed(block: Block, row: dict, buckets: int) -> np.ndarray:
     """For each byte of the block, whether it goes."""
-    chosen, of, first = block.candidates(_shared(row))
+    chosen, of, first = block.candidates(_anchors(row, "shared"))
     sent = chosen[first]
-    order, _ = _by_bucket(block.anchor[sent], buckets)
+    whole, crowded = _sent(block, row, chosen, first)
+    order, _ = _by_bucket(block.anchor[sent[whole]], buckets)
     masks = np.zeros(len(sent), np.uint64)
     answers = sorted(row["answers"] or [], key=lambda a: a["bucket"])
-    masks[order] = np.frombuffer(b"".join(a["masks"] for a in answers), np.uint64)
+    masks[whole[order]] = np.frombuffer(b"".join(a["masks"] for a in answers), np.uint64)
+    if len(crowded):
+        digests, least, kind = block.stretches(sent[crowded])
+        order, _ = _by_bucket(digests[:, 0], buckets)
+        earlier = np.zeros(len(digests), bool)
+        earlier[order] = np.frombuffer(b"".join(a["earlier"] for a in answers), bool)
+        size = block.windows[sent[crowded]]
+        late = earlier[kind] | (least[kind] < np.repeat(block.keys[block.document[sent[crowded]]], size))
+        masks[crowded] = _as_masks(late, size)
     windows = block.windows[chosen]
     full = np.uint64(0xFFFFFFFFFFFFFFFF) >> (np.uint64(_LONGEST) - windows.astype(np.uint64))
     # A later document of the block repeats the whole fragment of the first one.
@@ -413,16 +522,16 @@ def remove_repeats(documents: DataFrame, key: str, text: str, whole_characters:
 
     slim = blocks.select("block", "keys", "lengths", "text")
     anchors = slim.join(copies, "block", "left").mapInArrow(
-        _send_anchors(anchor_buckets), "bucket bigint, block bigint, anchors binary"
+        _send_anchors(anchor_buckets), _ANCHOR_SCHEMA
+    )
+    shared = anchors.groupBy("bucket").applyInArrow(_match_anchors, "block bigint, shared binary, crowded binary")
+    shared = shared.where("octet_length(shared) > 0").groupBy("block").agg(
+        F.collect_list("shared").alias("shared"), F.collect_list("crowded").alias("crowded")
     )
-    shared = anchors.groupBy("bucket").applyInArrow(_match_anchors, "block bigint, shared binary")
-    shared = shared.where("octet_length(shared) > 0").groupBy("block").agg(F.collect_list("shared").alias("shared"))
     known = written(copies.join(shared, "block", "full"), "shared-anchors")
 
     fragments = slim.join(known, "block", "left").mapInArrow(_send_fragments(fragment_buckets), _FRAGMENT_SCHEMA)
-    answers = fragments.groupBy("bucket").applyInArrow(
-        _match_fragments, "block bigint, answer struct<bucket: bigint, masks: binary>"
-    )
+    answers = fragments.groupBy("bucket").applyInArrow(_match_fragments, _ANSWER_SCHEMA)
     answers = answers.groupBy("block").agg(F.collect_list("answer").alias("answers"))
 
     removed = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))

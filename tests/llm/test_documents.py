@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from offerlake.llm import language, mixing, near_text, quality, repeats, sharding
@@ -43,6 +44,35 @@ def test_repeated_passages_equal_brute_force(spark):
     assert repeats.remove_repeats(_documents(spark, []), "doc_id", "text").collect() == []
 
 
+def test_passage_of_very_many_documents(spark):
+    shared = _text(1, 20)
+    few = WORDS[:24]
+    texts = [" ".join([*random.Random(i).choices(few, k=5), shared, *random.Random(-i).choices(few, k=5)]).encode() for i in range(18_000)]
+    rows = [(i, t.decode(), None, None) for i, t in enumerate(texts)]
+    out = {r["doc_id"]: bytes(r["kept"]) for r in repeats.remove_repeats(_documents(spark, rows), "doc_id", "text").collect()}
+    seen, want = {}, {}
+    for key, text in enumerate(texts):
+        gone = bytearray(len(text))
+        for i in range(len(text) - 49):
+            if seen.setdefault(text[i : i + 50], key) < key:
+                gone[i : i + 50] = b"\1" * 50
+        want[key] = bytes(b for b, g in zip(text, gone, strict=True) if not g)
+    assert out == want and len({len(t) for t in want.values()}) > 10
+
+
+def test_fragments_of_a_crowded_anchor_do_not_meet_in_one_task():
+    def block(number, anchors, often):
+        return {
+            "bucket": 0, "block": number, "anchors": np.array(anchors, np.uint64).tobytes(),
+            "often": np.array([[i for i, _ in often], [n for _, n in often]], "<i4").tobytes(),
+        }
+
+    blocks = [block(0, [5, 7, 9], [(1, repeats.CROWD), (2, 10)]), block(1, [7, 9], []), block(2, [3, 5], [(0, 2 * repeats.CROWD)])]
+    found = repeats._match_anchors(pa.Table.from_pylist(blocks)).to_pylist()
+    told = [(np.frombuffer(r["shared"], np.uint64).tolist(), np.frombuffer(r["crowded"], np.uint64).tolist()) for r in found]
+    assert told == [([5, 7, 9], [7]), ([7, 9], [7]), ([5], [])]
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rows = []
     for base in range(12):
