@@ -4,7 +4,8 @@ Unit vectors with a cosine of at least c lie within epsilon = sqrt(2 - 2c) of ea
 turned so that their widest directions come first, and sorted by the cells of an epsilon grid over these.
 Stretches of that order become blocks with a bounding box. Joining starts with the whole sequence against
 itself and goes down to its parts, skipping every pair of intervals whose boxes are over epsilon apart.
-Only the surviving pairs of blocks are compared vector by vector.
+Only the surviving pairs of blocks are compared vector by vector. Neighbouring blocks form strips, and the pairs
+between two strips are compared in one task, so a block is sent once for each strip and not once for each pair.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import pandas as pd
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from offerlake.llm.components import components
 from offerlake.llm.tables import written
@@ -27,25 +29,30 @@ FANOUT = 8
 GRID_DIMENSIONS = 6
 #: Vectors that the directions are fitted on, about. Any sample gives the same links.
 SAMPLE_VECTORS = 20_000
-_STRIP = 512
+#: Bytes of vectors in a strip of blocks, about; and strips that a table has at least, if it has as many blocks.
+STRIP_BYTES, STRIPS = 16 << 20, 12
+_PART = 512
 
 
-def _gridded(rows: DataFrame, directions: Broadcast[np.ndarray], epsilon: float) -> DataFrame:
+def _gridded(rows: DataFrame, directions: Broadcast[np.ndarray], epsilon: float, kind: str) -> DataFrame:
     def turn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            unit = matrix(batch["vector"])
-            unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            turned = unit @ directions.value
+            whole = matrix(batch["vector"])
+            turned = _units(whole) @ directions.value
             cells = np.floor(turned[:, :GRID_DIMENSIONS] / epsilon).astype(int)
             yield batch[["node", "copies"]].assign(
-                cell=list(cells), place=list(turned[:, :GRID_DIMENSIONS]), unit=[u.tobytes() for u in unit]
+                cell=list(cells), place=list(turned[:, :GRID_DIMENSIONS]), whole=[v.tobytes() for v in whole.astype(kind)]
             )
 
     return rows.select("node", "copies", "vector").mapInPandas(
-        turn, "node bigint, copies bigint, cell array<int>, place array<double>, unit binary"
+        turn, "node bigint, copies bigint, cell array<int>, place array<double>, whole binary"
     )
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
 def _surviving(boxes: DataFrame, epsilon: float) -> DataFrame:
     """Pairs (p, q) of blocks, p <= q, whose boxes lie within epsilon of each other."""
     top = boxes.agg(F.max("block")).first()[0]
@@ -81,36 +88,63 @@ def _least_labels(linked: np.ndarray, rows: np.ndarray, columns: np.ndarray) ->
     while True:
         new_columns = columns.copy()
         new_rows = rows.copy()
-        for i in range(0, len(rows), _STRIP):
-            part = linked[i : i + _STRIP]
-            np.minimum(new_columns, np.where(part, rows[i : i + _STRIP, None], none).min(axis=0), out=new_columns)
-            np.minimum(new_rows[i : i + _STRIP], np.where(part, new_columns, none).min(axis=1), out=new_rows[i : i + _STRIP])
+        for i in range(0, len(rows), _PART):
+            part = linked[i : i + _PART]
+            np.minimum(new_columns, np.where(part, rows[i : i + _PART, None], none).min(axis=0), out=new_columns)
+            np.minimum(new_rows[i : i + _PART], np.where(part, new_columns, none).min(axis=1), out=new_rows[i : i + _PART])
         if (new_columns == columns).all() and (new_rows == rows).all():
             return rows, columns
         rows, columns = new_rows, new_columns
 
 
-def _compare(cosine: float):
-    """For each pair of blocks, every linked vector with its number of links and one link to follow."""
+def _by_strips(pairs: DataFrame, strip: int) -> DataFrame:
+    """(one, two, block, others): each block once for every two strips it has pairs between, with its pairs there."""
+    one, two = F.floor(F.col("p") / strip).alias("one"), F.floor(F.col("q") / strip).alias("two")
+    roles = F.array(
+        F.struct(F.col("p").alias("block"), F.array("q").alias("others")),
+        F.struct(F.col("q").alias("block"), F.array().cast("array<bigint>").alias("others")),
+    )
+    met = pairs.select(one, two, F.inline(roles)).groupBy("one", "two", "block")
+    return met.agg(F.flatten(F.collect_list("others")).alias("others"))
+
+
+def _linked(cosine: float, one: tuple[np.ndarray, ...], two: tuple[np.ndarray, ...]) -> Iterator[pd.DataFrame]:
+    """Every linked vector of two blocks with its number of links and one link to follow."""
+    (ids, copies, a), (other, twins, b) = one, two
+    same = one is two
+    linked = np.concatenate([a[i : i + _PART] @ b.T >= cosine for i in range(0, len(a), _PART)])
+    if same:
+        np.fill_diagonal(linked, False)
+    rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
+    if not len(rows):
+        return
+    linked = linked[np.ix_(rows, columns)]
+    sides = [(ids[rows], linked @ twins[columns].astype(float))] + (
+        [] if same else [(other[columns], copies[rows].astype(float) @ linked)]
+    )
+    labels = _least_labels(linked, ids[rows], other[columns])
+    for (nodes, degree), label in zip(sides, labels, strict=False):
+        yield pd.DataFrame({"node": nodes, "links": degree.astype("int64"), "root": label})
 
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for pair in batch.itertuples(index=False):
-                (ids, copies, a), (other, twins, b) = (
-                    (np.frombuffer(i, "<i8"), np.frombuffer(c, "<i8"), np.frombuffer(v, float).reshape(len(i) // 8, -1))
-                    for i, c, v in ((pair.p_ids, pair.p_copies, pair.p_units), (pair.q_ids, pair.q_copies, pair.q_units))
-                )
-                same = pair.p == pair.q
-                linked = np.concatenate([a[i : i + _STRIP] @ b.T >= cosine for i in range(0, len(a), _STRIP)])
-                if same:
-                    np.fill_diagonal(linked, False)
-                sides = [(ids, linked @ twins.astype(float))] + ([] if same else [(other, copies.astype(float) @ linked)])
-                rows, columns = np.flatnonzero(linked.any(axis=1)), np.flatnonzero(linked.any(axis=0))
-                if not len(rows):
-                    continue
-                labels = _least_labels(linked[np.ix_(rows, columns)], ids[rows], other[columns])
-                for (nodes, degree), at, label in zip(sides, (rows, columns), labels, strict=False):
-                    yield pd.DataFrame({"node": nodes[at], "links": degree[at].astype("int64"), "root": label})
+
+def _compare(cosine: float, kind: str):
+    """Compare the pairs of blocks between two strips; ``others`` names the blocks to compare each block with."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        blocks = {
+            row.block: (
+                np.frombuffer(row.ids, "<i8"),
+                np.frombuffer(row.copies, "<i8"),
+                _units(np.frombuffer(row.vectors, kind).reshape(len(row.ids) // 8, -1).astype(float)),
+            )
+            for row in group.itertuples(index=False)
+        }
+        found = [pd.DataFrame({c: np.zeros(0, np.int64) for c in ("node", "links", "root")})]
+        for block, others in zip(group["block"], group["others"], strict=True):
+            new = [part for other in others for part in _linked(cosine, blocks[block], blocks[other])]
+            if new:
+                found.append(pd.concat(new).groupby(["node", "root"], as_index=False)["links"].sum())
+        return pd.concat(found)[["node", "links", "root"]]
 
     return compare
 
@@ -134,7 +168,9 @@ def near_duplicates(vectors: DataFrame, key: str, vector: str, cosine: float = 0
     sample /= np.linalg.norm(sample, axis=1, keepdims=True)
     directions = spark.sparkContext.broadcast(np.linalg.eigh(np.cov(sample.T, bias=True))[1][:, ::-1].copy())
 
-    ordered = global_rank(_gridded(nodes, directions, epsilon), [F.col("cell"), F.col("node")], "_rank")
+    # Vectors travel as they came; numbers of single precision need half the room.
+    kind = "<f4" if isinstance(nodes.schema["vector"].dataType.elementType, T.FloatType) else "<f8"
+    ordered = global_rank(_gridded(nodes, directions, epsilon, kind), [F.col("cell"), F.col("node")], "_rank")
     ordered = ordered.withColumn("block", F.floor((F.col("_rank") - 1) / BLOCK).cast("bigint"))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
@@ -143,21 +179,23 @@ def near_duplicates(vectors: DataFrame, key: str, vector: str, cosine: float = 0
             {
                 "block": [group["block"].iloc[0]], "low": [place.min(axis=0)], "high": [place.max(axis=0)],
                 "ids": [group["node"].to_numpy("<i8").tobytes()], "copies": [group["copies"].to_numpy("<i8").tobytes()],
-                "units": [b"".join(group["unit"])],
+                "vectors": [b"".join(group["whole"])],
             }
         )
 
     blocks = written(
-        ordered.select("block", "node", "copies", "place", "unit").groupBy("block").applyInPandas(
-            pack, "block bigint, low array<double>, high array<double>, ids binary, copies binary, units binary"
+        ordered.select("block", "node", "copies", "place", "whole").groupBy("block").applyInPandas(
+            pack, "block bigint, low array<double>, high array<double>, ids binary, copies binary, vectors binary"
         ),
         "vector-blocks",
     )
     pairs = _surviving(blocks.select("block", "low", "high"), epsilon)
-    sides = [blocks.select(F.col("block").alias(s), *[F.col(c).alias(f"{s}_{c}") for c in ("ids", "copies", "units")]) for s in "pq"]
-    # One pair of blocks is a few MB; pairs are dealt out evenly before the vectors join them.
+    block_bytes = BLOCK * sample.shape[1] * np.dtype(kind).itemsize
+    strip = max(1, min(STRIP_BYTES // block_bytes, -(-blocks.count() // STRIPS)))
     links = written(
-        pairs.join(sides[0], "p").join(sides[1], "q").mapInPandas(_compare(cosine), "node bigint, links bigint, root bigint"),
+        _by_strips(pairs, strip).join(blocks.select("block", "ids", "copies", "vectors"), "block").groupBy("one", "two").applyInPandas(
+            _compare(cosine, kind), "node bigint, links bigint, root bigint"
+        ),
         "vector-links",
     )
     degree = links.groupBy("node").agg(F.sum("links").alias("links"))

@@ -60,3 +60,11 @@ def test_repeated_rows_take_no_places(spark):
     table = _table(spark, rows + [rows[1]] * 9)
     found = neighbours.nearest_neighbours(table, table.where("vec_id = 0"), "vec_id", "embedding", k=4).collect()
     assert sorted((r["rank"], r["vec_id"]) for r in found) == [(1, 1), (2, 2), (3, 3), (4, 4)]
+
+
+def test_blocks_are_sent_by_strips_and_not_by_pairs(spark):
+    pairs = {(p, q) for p in range(40) for q in range(p, 40) if (p * q) % 7}
+    sent = near_vectors._by_strips(spark.createDataFrame(sorted(pairs), "p bigint, q bigint"), 10).collect()
+    assert {(r["block"], q) for r in sent for q in r["others"]} == pairs
+    assert sum(len(r["others"]) for r in sent) == len(pairs) and len(sent) <= 40 * 4
+    assert all({r["block"] // 10, *(q // 10 for q in r["others"])} <= {r["one"], r["two"]} for r in sent)
